@@ -1,0 +1,78 @@
+"""Incremental refresh: apply newly landed files to bronze and rewrite only
+the silver items of receipts whose bronze row, or whose user, changed."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kvitto import schemas
+from kvitto.operators.documents import apply_order, conform_lines
+from kvitto.operators.joins import join_lookup
+from kvitto.operators.upsert import upsert_by_key
+from kvitto.plans import bronze as bronze_plans
+from kvitto.plans.silver import build_receipt_items
+from kvitto.sources.tables import materialize
+
+
+def changed_ids(before: DataFrame, after: DataFrame, collection: str) -> DataFrame:
+    """Ids whose contract columns differ between two versions of a bronze
+    table (new ids included; rows are never deleted)."""
+    cols = [c for c in schemas.bronze_columns(collection) if c != "id"]
+    a = after.select("id", *[F.col(c).alias(f"a_{c}") for c in cols])
+    b = before.select("id", *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("_was"))
+    joined = a.join(b, "id", "left")
+    differs = reduce(lambda x, y: x | y,
+                     [~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")) for c in cols])
+    return joined.where(F.col("_was").isNull() | differs).select("id")
+
+
+def affected_receipts(receipts_after: DataFrame, changed_receipts: DataFrame,
+                      changed_users: DataFrame) -> DataFrame:
+    """Receipts to rewrite: changed themselves, or naming a changed user."""
+    by_user = join_lookup(receipts_after.select("id", F.col("userId")),
+                          changed_users.select(F.col("id").alias("userId")), "userId", "left_semi")
+    return changed_receipts.select("id").unionByName(by_user.select("id")).distinct()
+
+
+def refresh_items(items: DataFrame, receipts_after: DataFrame, users_after: DataFrame,
+                  affected: DataFrame) -> DataFrame:
+    """Items with every affected receipt's rows replaced by a fresh build
+    (lists can shrink or empty, so all rows of such a receipt go)."""
+    touched = affected.select(F.col("id").alias("receipt_id"))
+    kept = items.select(*schemas.SILVER_COLUMNS).join(touched, "receipt_id", "left_anti")
+    rebuilt = build_receipt_items(receipts_after.join(affected, "id", "left_semi"), users_after)
+    return kept.unionByName(rebuilt.select(*schemas.SILVER_COLUMNS))
+
+
+def apply_files(stored: DataFrame, conformed_new: DataFrame, collection: str) -> DataFrame:
+    """Stored bronze (with lineage) after applying newly landed files."""
+    batch = bronze_plans.survivors(conformed_new, collection)
+    return upsert_by_key(stored, batch, ["id"], apply_order(collection))
+
+
+def refresh_receipt_items_incremental(spark: SparkSession, staged: dict[str, DataFrame],
+                                      cutoff: Column, folder: str) -> DataFrame:
+    """Build bronze and items from files landed up to ``cutoff``, then apply
+    every later file and refresh only affected items. Each state is written
+    under ``folder`` before the next step reads it."""
+    bronze0, bronze1 = {}, {}
+    for c in ("receipts", "users"):
+        early = staged[c].where(F.col("landed_at") <= cutoff)
+        late = staged[c].where(F.col("landed_at") > cutoff)
+        bronze0[c] = materialize(bronze_plans.survivors(early, c), f"{folder}/bronze0_{c}")
+        bronze1[c] = materialize(apply_files(bronze0[c], late, c), f"{folder}/bronze1_{c}")
+    view0 = {c: bronze_plans.bronze_view(df, c) for c, df in bronze0.items()}
+    view1 = {c: bronze_plans.bronze_view(df, c) for c, df in bronze1.items()}
+    items0 = materialize(build_receipt_items(view0["receipts"], view0["users"]), f"{folder}/items0")
+    affected = materialize(affected_receipts(
+        view1["receipts"], changed_ids(view0["receipts"], view1["receipts"], "receipts"),
+        changed_ids(view0["users"], view1["users"], "users")), f"{folder}/affected")
+    return materialize(refresh_items(items0, view1["receipts"], view1["users"], affected),
+                       f"{folder}/items1")
+
+
+def conform_feed(lines: DataFrame, collection: str) -> DataFrame:
+    return conform_lines(lines, collection)

@@ -153,16 +153,20 @@ def check_unknown_item_brands(items: DataFrame, brands: DataFrame) -> DataFrame:
     return join_lookup(usage, catalog, "brand_code", "left_anti")
 
 
+# Date-order rules: (name, left date, comparison, right date).
 DATE_RULES = [
-    ("purchase_after_scan", F.col("purchaseDate") > F.col("dateScanned")),
-    ("finished_before_create", F.col("finishedDate") < F.col("createDate")),
-    ("modified_before_create", F.col("modifyDate") < F.col("createDate")),
+    ("purchase_after_scan", "purchaseDate", ">", "dateScanned"),
+    ("finished_before_create", "finishedDate", "<", "createDate"),
+    ("modified_before_create", "modifyDate", "<", "createDate"),
 ]
 
 
 def check_receipt_date_order(receipts: DataFrame) -> DataFrame:
     """One row per receipt and date rule it breaks; NULL sides never fire."""
-    fired = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in DATE_RULES]))
+    def breaks(left, op, right):
+        return F.col(left) > F.col(right) if op == ">" else F.col(left) < F.col(right)
+
+    fired = F.array_compact(F.array(*[F.when(breaks(a, op, b), F.lit(name)) for name, a, op, b in DATE_RULES]))
     return receipts.select("id", F.explode(fired).alias("problem"))
 
 

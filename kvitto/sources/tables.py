@@ -18,7 +18,8 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The declared schema also reads back an empty result, which has no files.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scan_table(spark: SparkSession, path: str) -> DataFrame:

@@ -22,16 +22,24 @@ def json_text(raw: Column, key: str) -> Column:
     return F.from_json(raw, f"`{key}` string")[key]
 
 
+# Compact wrapper texts as Spark re-serialises nested values; matching them
+# with a pattern avoids a second JSON parse for the common shapes.
+_PLAIN_OID = r'^\{"\$oid":"([0-9A-Za-z_-]*)"\}$'
+_PLAIN_DATE = r'^\{"\$date":(-?[0-9]+)\}$'
+
+
 def wrapped_oid(raw: Column) -> Column:
     """The ``$oid`` text of ``{"$oid": "..."}``; NULL if absent or not text."""
-    oid = json_text(raw, "$oid")
+    plain = raw.rlike(_PLAIN_OID)
     is_text = raw.rlike(r'"\$oid"\s*:\s*"')
-    return F.when(is_text, oid)
+    return (F.when(plain, F.regexp_extract(raw, _PLAIN_OID, 1))
+            .when(is_text, json_text(raw, "$oid")))
 
 
 def wrapped_date(raw: Column) -> Column:
     """The raw ``$date`` text of ``{"$date": ms}``; NULL if the wrapper is absent."""
-    return json_text(raw, "$date")
+    return F.when(raw.rlike(_PLAIN_DATE), F.regexp_extract(raw, _PLAIN_DATE, 1)).otherwise(
+        json_text(raw, "$date"))
 
 
 def list_length(raw: Column) -> Column:

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kvitto import schemas
-from kvitto.functions.json import is_json_object, json_text, list_length, wrapped_date, wrapped_oid
+from kvitto.functions.json import json_text, list_length, wrapped_date, wrapped_oid
 
 MIN_LONG = -(2**63)
+# Field that receives the text of a line that is not one JSON object.
+CORRUPT = "_corrupt_line"
 
 
 def _long_from_text(text: Column) -> Column:
@@ -66,13 +68,12 @@ def conform_lines(lines: DataFrame, collection: str, keep_body: bool = False) ->
     """
     fields = schemas.FIELDS[collection]
     keys = sorted({f.key for f in fields})
-    raw_schema = ", ".join(f"`{k}` string" for k in keys)
+    raw_schema = ", ".join(f"`{k}` string" for k in keys) + f", `{CORRUPT}` string"
+    raw = F.from_json("body", raw_schema, {"columnNameOfCorruptRecord": CORRUPT})
     parsed = lines.select(
         "src_file", "line_no", "landed_at", "body",
-        F.col("body").rlike(r"^\s*$").alias("blank"),
-        is_json_object(F.col("body")).alias("_is_object"),
-        F.from_json("body", raw_schema).alias("_raw"),
-    )
+        F.col("body").rlike(r"^\s*$").alias("blank"), raw.alias("_raw"),
+    ).withColumn("_is_object", F.col("_raw").isNotNull() & F.col(f"_raw.{CORRUPT}").isNull())
     typed, bad_flags = [], []
     for field in fields:
         raw = F.col("_raw")[field.key]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kvitto import schemas
 from kvitto.operators.documents import conform_lines
+from kvitto.operators.partitioning import spread_small_input
 from kvitto.plans import bronze as bronze_plans
 from kvitto.plans.silver import build_receipt_items, with_purchase_month
 from kvitto.session import configure, new_folder
@@ -45,7 +46,7 @@ class Warehouse:
     def staged(self, collection: str) -> DataFrame:
         """Every landed line with its typed columns and problem label."""
         return self._stored(f"staged_{collection}",
-                            lambda: conform_lines(self.feed(collection), collection))
+                            lambda: conform_lines(spread_small_input(self.feed(collection)), collection))
 
     def rejected(self, collection: str) -> DataFrame:
         return self._stored(f"rejected_{collection}",

@@ -307,6 +307,12 @@ def check_receipt_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_receipt_date_order(_wh(spark, data_dir).bronze("receipts"))
 
 
+def brand_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown item brand codes that a case or blank fix maps to catalog codes."""
+    wh = _wh(spark, data_dir)
+    return quality.brand_code_variants(wh.items(), wh.bronze("brands"))
+
+
 def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return quality.receipt_reconciliation(wh.bronze("receipts"), wh.items())

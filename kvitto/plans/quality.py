@@ -189,3 +189,21 @@ def scorecard(results: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("offending_rows") == 0)
+
+
+def brand_code_variants(items: DataFrame, brands: DataFrame) -> DataFrame:
+    """Item brand codes that match no catalog code exactly but do after
+    trimming blanks and ignoring case, paired with each catalog code they
+    would repair to, with the lines and receipts affected."""
+    def norm(c):
+        return F.upper(F.trim(c))
+
+    catalog = brands.where(F.col("brandCode").isNotNull()).select(F.col("brandCode").alias("catalog_code"))
+    exact = catalog.select(F.col("catalog_code").alias("brand_code")).distinct()
+    keys = catalog.distinct().withColumn("_key", norm(F.col("catalog_code")))
+    usage = (items.where(F.col("brand_code").isNotNull()).groupBy("brand_code")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("item_lines"),
+                  F.count_distinct("receipt_id").cast("bigint").alias("receipts")))
+    unknown = join_lookup(usage, exact, "brand_code", "left_anti").withColumn("_key", norm(F.col("brand_code")))
+    return join_lookup(unknown, keys, "_key", "inner").select(
+        "brand_code", "catalog_code", "item_lines", "receipts")

@@ -375,17 +375,17 @@ def duplicate_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per receipt id: versions, modify range, statuses, out-of-order arrival."""
-    return history.receipt_version_history(history.version_lines(_wh(spark, data_dir).feed("receipts")))
+    return history.receipt_version_history(_wh(spark, data_dir).versions())
 
 
 def late_versions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines landing after a newer version of the same receipt."""
-    return history.late_versions_report(history.version_lines(_wh(spark, data_dir).feed("receipts")))
+    return history.late_versions_report(_wh(spark, data_dir).versions())
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of status changes across landed receipt versions."""
-    return history.status_transitions(history.version_lines(_wh(spark, data_dir).feed("receipts")))
+    return history.status_transitions(_wh(spark, data_dir).versions())
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

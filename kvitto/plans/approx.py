@@ -16,7 +16,8 @@ def approx_distinct_users_by_brand(items: DataFrame, rsd: float = 0.01) -> DataF
     small counts are exact. The exact pass touches only those small brands."""
     scoped = items.where(F.col("brand_code").isNotNull() & F.col("user_id").isNotNull()).select(
         "brand_code", "user_id")
-    est = scoped.groupBy("brand_code").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
+    # One row per brand; checkpointed so the size check and the join reuse it.
+    est = scoped.groupBy("brand_code").agg(F.approx_count_distinct("user_id", rsd).alias("est")).checkpoint()
     small = est.where(F.col("est") <= EXACT_BELOW).select("brand_code")
     exact = (join_lookup(scoped, small, "brand_code", "left_semi").groupBy("brand_code")
              .agg(F.count_distinct("user_id").alias("exact")))

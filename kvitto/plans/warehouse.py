@@ -64,6 +64,13 @@ class Warehouse:
     def bronze(self, collection: str) -> DataFrame:
         return bronze_plans.bronze_view(self.bronze_stored(collection), collection)
 
+    def versions(self) -> DataFrame:
+        """Receipt lines that are JSON objects with a text id: id, modifyDate,
+        status and landing position, whatever their file's outcome."""
+        from kvitto.plans.history import version_lines
+        return self._stored("receipt_versions",
+                            lambda: version_lines(spread_small_input(self.feed("receipts"))))
+
     def items(self) -> DataFrame:
         """Silver items, stored by purchase month for month pruning."""
         return self._stored(

@@ -58,6 +58,8 @@ def rejection_features(receipts: DataFrame, users: DataFrame) -> DataFrame:
         "f_count_missing": _flag(F.col("purchasedItemCount").isNull()),
         "f_count_gap": F.log1p(F.abs(F.coalesce(F.col("purchasedItemCount").cast("double"), n) - n)),
         "f_spend_gap": F.log1p(F.abs(F.coalesce(spent, price_sum) - price_sum)),
+        "f_count_gap_flag": _flag(F.col("purchasedItemCount").cast("double") != n),
+        "f_spend_gap_flag": _flag(F.abs(spent - price_sum) > 0.001),
         "f_bonus": F.log1p(F.greatest(F.coalesce(F.col("bonusPointsEarned").cast("double"), F.lit(0.0)), F.lit(0.0))),
         "f_bonus_missing": _flag(F.col("bonusPointsEarned").isNull()),
         "f_points": F.log1p(F.greatest(F.coalesce(F.col("pointsEarned").cast("double"), F.lit(0.0)), F.lit(0.0))),

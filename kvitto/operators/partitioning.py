@@ -12,7 +12,11 @@ def spread_small_input(df: DataFrame, factor: int = 2) -> DataFrame:
     Large inputs already split into many more partitions than slots and pass
     through untouched, so no shuffle is added at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * factor <= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if parts * factor <= slots:
         return df.repartition(slots)
     return df

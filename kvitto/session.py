@@ -8,14 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: exact decimal arithmetic errors instead of
-# silent NULLs, UTC calendar dates, and adaptive execution for skewed keys.
+# Settings every job relies on: UTC calendar dates, adaptive execution for
+# skewed keys, and whole-table rewrites.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A rewrite replaces every partition, so no month keeps stale rows.
+    "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 

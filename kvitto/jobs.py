@@ -4,7 +4,7 @@ returns its result as a DataFrame.
 
 The staged, bronze and silver layers are written once per session and
 folder (``kvitto.plans.warehouse``); jobs read those stored layers. Jobs
-whose contract is to write a table write it under the session's shared
+that store a table write it under the session's shared
 folder and return a read of what was written.
 """
 

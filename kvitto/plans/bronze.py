@@ -38,7 +38,7 @@ def survivors(conformed: DataFrame, collection: str, rejected: DataFrame | None
 
 
 def bronze_view(stored: DataFrame, collection: str) -> DataFrame:
-    """The contract columns of a stored bronze table, lineage dropped."""
+    """The published columns of a stored bronze table, lineage dropped."""
     return stored.select(*schemas.bronze_columns(collection))
 
 

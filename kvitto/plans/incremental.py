@@ -18,7 +18,7 @@ from kvitto.sources.tables import materialize
 
 
 def changed_ids(before: DataFrame, after: DataFrame, collection: str) -> DataFrame:
-    """Ids whose contract columns differ between two versions of a bronze
+    """Ids whose published columns differ between two versions of a bronze
     table (new ids included; rows are never deleted)."""
     cols = [c for c in schemas.bronze_columns(collection) if c != "id"]
     a = after.select("id", *[F.col(c).alias(f"a_{c}") for c in cols])

@@ -17,7 +17,7 @@ def _non_empty(receipts: DataFrame) -> DataFrame:
 def check_users_without_create_date(users: DataFrame, items: DataFrame) -> DataFrame:
     """Users whose ids appear on items carrying no user creation date.
 
-    Written as the original orphan check reads: since items take the date
+    Kept as the orphan check is specified: since items take the date
     from the same users, this finds users stored without ``createdDate``.
     """
     undated = (items.where(F.col("user_create_date").isNull() & F.col("user_id").isNotNull())
@@ -36,7 +36,7 @@ def check_orphan_users(receipts: DataFrame, users: DataFrame) -> DataFrame:
 
 def check_empty_receipts(receipts: DataFrame) -> DataFrame:
     """Receipts whose list is NULL, or empty while a purchase date is set
-    (the precedence of the original query: AND binds tighter than OR)."""
+    (AND binds tighter than OR, so the date test applies only to empty lists)."""
     lst = F.col("rewardsReceiptItemList")
     hit = lst.isNull() | (list_is_empty(lst) & F.col("purchaseDate").isNotNull())
     return receipts.where(hit).select("id", "rewardsReceiptStatus", "purchaseDate")

@@ -34,13 +34,14 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
 
 
-def labelled_sample(docs: DataFrame, label: str, rows: int) -> DataFrame:
-    """At most ``rows`` documents per label value, picked by a hash of the id
-    so that the choice is even and repeatable. Labels must be few."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``rows`` labelled documents per label
+    value, picked by a hash of the id so that the choice is even and repeatable.
+    With few label values the picked ids are few, and are broadcast."""
     order = f"row_number() OVER (PARTITION BY {label} ORDER BY xxhash64(doc_id), doc_id)"
-    picked = (docs.where(F.col(label).isNotNull()).select("doc_id", label)
-              .withColumn("_nth", F.expr(order)).where(F.col("_nth") <= rows).select("doc_id"))
-    return docs.where(F.col(label).isNotNull()).join(picked.distinct(), "doc_id", "left_semi")
+    picked = (labels.where(F.col(label).isNotNull()).select("doc_id", label).distinct()
+              .withColumn("_nth", F.expr(order)).where(F.col("_nth") <= rows).select("doc_id", label))
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def sha256(text: str | bytes) -> str:

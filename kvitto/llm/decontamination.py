@@ -163,8 +163,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     found = in_batches(docs).select(*columns).withColumns({
         "_n": F.lit(0).cast("long"), "_spans": F.array().cast("array<array<long>>"), "_items": F.array().cast("array<string>")})
     blocks = list(map(docs.sparkSession.sparkContext.broadcast, item_blocks(benchmark, window)))
-    for block in blocks or [None]:
-        def scan(batch: pd.DataFrame, block=block) -> pd.DataFrame:
+    for i, block in enumerate(blocks or [None], 1):
+        # Texts go no further than the last block unless asked for.
+        out = [c for c in found.columns if c != "text" or c in keep or i < len(blocks)]
+
+        def scan(batch: pd.DataFrame, block=block, out=out) -> pd.DataFrame:
             counts, spans, items = [], [], []
             for text, old, known in zip(batch["text"], batch["_spans"], batch["_items"]):
                 words = normal_words(text)
@@ -172,8 +175,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
                 counts.append(len(words))
                 spans.append(merged([*new, *old]) if new else [list(s) for s in old])
                 items.append(sorted(names.union(known)))
-            return batch.assign(_n=counts, _spans=spans, _items=items)
-        found = found.mapInPandas(each_batch(scan), found.schema)
+            return batch.assign(_n=counts, _spans=spans, _items=items)[out]
+        found = found.mapInPandas(each_batch(scan), found.select(*out).schema)
     return found.withColumnsRenamed({"_n": "n_words", "_spans": "spans", "_items": "items"})
 
 

@@ -92,8 +92,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, centroids: int
     """Learn from ``labelled`` (doc_id, text, lang). A text is accepted down to
     ``slack`` times the lowest cosine that the sample has to its centroid; for
     short texts that limit shrinks with the number of trigrams."""
-    sample = stored(labelled_sample(in_batches(labelled).select("doc_id", "text", "lang").where("text IS NOT NULL"),
-                                    "lang", per_language), "language-sample")
+    texts = in_batches(labelled).where("text IS NOT NULL")
+    sample = stored(labelled_sample(texts, texts, "lang", per_language), "language-sample")
 
     def presence(batch: pd.DataFrame) -> pd.DataFrame:
         seen = (trigram_counts(batch["text"].tolist()) > 0).sum(0)

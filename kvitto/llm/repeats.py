@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kvitto.llm.corpus import in_batches, stored
 
 # Bytes of text hashed at once, and places held before a task passes them on.
-SLICE, FLUSH = 1 << 20, 1 << 20
+SLICE, FLUSH = 1 << 20, 1 << 19
 # Stands for a missing id while ids are numbers.
 NO_ID = -(1 << 63)
 # Spans are attached by broadcast up to this many numbers (64 MB), else by a shuffle join.
@@ -72,7 +72,7 @@ def slices(ids: list, parts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarr
 
 def planes(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, which compress well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
 
 
 def unplaned(blocks: list[bytes], kind) -> np.ndarray:

@@ -201,7 +201,7 @@ def removed_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
                 held.append((hashed(gram[near], gram[near] + GRAM), hashed(start, end), ids[owner[near]], at[near],
                              end - start, [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]))
                 count += len(start)
-            if count >= FLUSH // 8:
+            if count >= FLUSH // 4:
                 yield from packed()
                 held, count = [], 0
         if count:

@@ -92,10 +92,10 @@ def fit_noisy_or(sentences: np.ndarray, documents: np.ndarray, features: np.ndar
     return w[:-1], float(w[-1])
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 4000, significance: float = 30.0) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic as 0 or 1)."""
-    sample = stored(labelled_sample(in_batches(labelled).select("doc_id", "text", "toxic"), "toxic", per_label)
-                    .repartition(labelled.sparkSession.sparkContext.defaultParallelism), "toxicity-sample")
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, significance: float = 30.0) -> ToxicityModel:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic as 0 or 1)."""
+    sample = stored(labelled_sample(in_batches(docs), labels, "toxic", per_label)
+                    .repartition(docs.sparkSession.sparkContext.defaultParallelism), "toxicity-sample")
 
     def presence(batch: pd.DataFrame) -> pd.DataFrame:
         seen = np.zeros((2, 1 << BITS), np.int64)

@@ -13,8 +13,14 @@ BOOLEAN_TEXT = ("true", "false")
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text is one valid JSON object and nothing else.
+
+    As the first of two list elements, a text with anything before or after its
+    object gives another number of elements or none.
+    """
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",1]")), "array<string>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(pair) == 2) & F.ltrim(body, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
 def json_text(raw: Column, key: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kvitto import schemas
-from kvitto.functions.json import json_text, list_length, wrapped_date, wrapped_oid
+from kvitto.functions.json import is_json_object, json_text, list_length, wrapped_date, wrapped_oid
 
 MIN_LONG = -(2**63)
 # Field that receives the text of a line that is not one JSON object.
@@ -73,7 +73,7 @@ def conform_lines(lines: DataFrame, collection: str, keep_body: bool = False) ->
     parsed = lines.select(
         "src_file", "line_no", "landed_at", "body",
         F.col("body").rlike(r"^\s*$").alias("blank"), raw.alias("_raw"),
-    ).withColumn("_is_object", F.col("_raw").isNotNull() & F.col(f"_raw.{CORRUPT}").isNull())
+    ).withColumn("_is_object", F.col("_raw").isNotNull() & F.col(f"_raw.{CORRUPT}").isNull() & is_json_object(F.col("body")))
     typed, bad_flags = [], []
     for field in fields:
         raw = F.col("_raw")[field.key]

@@ -25,7 +25,7 @@ def version_lines(receipt_lines: DataFrame) -> DataFrame:
         "src_file", "line_no", "landed_at",
         wrapped_oid(F.col("r._id")).alias("id"),
         _long_from_text(wrapped_date(F.col("r.modifyDate"))).alias("modifyDate"),
-        F.nullif(F.col("r.rewardsReceiptStatus"), F.lit("")).alias("status"),
+        F.col("r.rewardsReceiptStatus").alias("status"),
     ).where(F.col("id").isNotNull())
 
 

@@ -69,7 +69,7 @@ def versions(folder):
             continue
         md = doc.get("modifyDate")
         md = md.get("$date") if isinstance(md, dict) else None
-        status = doc.get("rewardsReceiptStatus") or None
+        status = doc.get("rewardsReceiptStatus")
         out.append((doc["_id"]["$oid"], md, status, (row["landed_at"], row["src_file"]), row["src_file"], row["line_no"]))
     return out
 

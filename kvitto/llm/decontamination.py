@@ -202,12 +202,14 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
                          cut_spans: bool = False) -> DataFrame:
     """``docs`` without its contaminated documents or, with ``cut_spans``, with
     only their hit spans cut out. All others, and the columns, stay as they are."""
-    judged = coverage(find_contamination(docs, benchmark, window, tuple(docs.columns)), limit)
+    names = {c: f"_{i}" if c not in ("doc_id", "text") else c for i, c in enumerate(docs.columns)}  # free of clashes
+    plain = docs.withColumnsRenamed(names)
+    judged = coverage(find_contamination(plain, benchmark, window, tuple(plain.columns)), limit)
     if not cut_spans:
-        return judged.where("NOT contaminated").select(*docs.columns)
+        return judged.where("NOT contaminated").select(*(F.col(n).alias(c) for c, n in names.items()))
 
     def cut(batch: pd.DataFrame) -> pd.DataFrame:
         texts = [cut_words(t, s) if c else t for t, s, c in zip(batch["text"], batch["spans"], batch["contaminated"])]
-        return batch.assign(text=texts)[docs.columns]
+        return batch.assign(text=texts)[plain.columns].set_axis(docs.columns, axis=1)
 
     return judged.mapInPandas(each_batch(cut), docs.schema)

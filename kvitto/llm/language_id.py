@@ -90,8 +90,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, per_language: int = 1000, centroids: int = 3,
                   slack: float = 0.5) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang). A text is accepted down to
-    ``slack`` times the lowest cosine that the sample has to its centroid; for
-    short texts that limit shrinks with the number of trigrams."""
+    ``slack`` times the lowest cosine that its language's sample has to the nearest
+    centroid; for short texts that limit shrinks with the number of trigrams."""
     texts = in_batches(labelled).where("text IS NOT NULL")
     sample = stored(labelled_sample(texts, texts, "lang", per_language), "language-sample")
 
@@ -107,10 +107,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, centroids: int
     def centres(group: pd.DataFrame) -> pd.DataFrame:
         points, evidence = vectors(group["text"].tolist(), idf)
         found = cluster(points, centroids)
-        near = points @ found.T
-        own = near.argmax(1)
-        floors = [float((near[own == i, i] / evidence[own == i]).min()) * slack if (own == i).any() else 1.0 for i in range(len(found))]
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": found.tolist(), "floor": floors})
+        # One limit for the language: a centroid with few members says little about how far its texts stray.
+        floor = float(((points @ found.T).max(1) / np.maximum(evidence, 1 / ENOUGH)).min()) * slack
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": found.tolist(), "floor": floor})
 
     rows = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, centre array<float>, floor double").collect(),
                   key=lambda r: (r["lang"], r["centre"]))

@@ -224,8 +224,8 @@ def removed_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         mixed = mixed[np.r_[False, same][:len(mixed)] | np.r_[same, False][:len(mixed)]]
         limits = np.r_[np.flatnonzero(np.r_[True, g[mixed][1:] != g[mixed][:-1]][:len(mixed)]), len(mixed)]
         block = 0
-        for i in range(1, len(limits)):  # whole gram groups, some tens of kilobytes at a time
-            if limits[i] - limits[block] >= 400 or i == len(limits) - 1:
+        for i in range(1, len(limits)):  # whole gram groups, in blocks that a processor's cache can hold
+            if limits[i] - limits[block] >= 48 or i == len(limits) - 1:
                 own = mixed[limits[block]:limits[i]]
                 strings = [text[e - s:e] for s, e in zip(size[own].tolist(), ends[own].tolist())]
                 found, start = shared_windows(strings, doc[own], at[own], length)

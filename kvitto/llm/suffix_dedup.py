@@ -34,6 +34,8 @@ from kvitto.llm.repeats import (FLUSH, SPAN, Hashed, buckets, joined_spans, numb
                                 repeated_places, slices, unplaned, with_spans)
 
 GRAM = 32
+# Strings whose suffixes are ordered together: few enough for a processor's cache.
+BLOCK = 48
 
 
 def grouped_suffix_order(text: list[int]) -> list[int]:
@@ -127,23 +129,47 @@ def pieces(limits: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarra
     return owner[fresh], starts[fresh], np.diff(np.r_[fresh, len(gram)]), gram[fresh], hashed
 
 
-def shared_windows(strings: list[bytes], doc: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(doc, start) of all strings of ``length`` bytes in ``strings`` that start
-    earlier too; string i lies at ``at[i]`` in document ``doc[i]``."""
+def later_ones(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the earliest string of each key, and of those that start later."""
+    order = np.lexsort((start, doc, key))
+    first = np.r_[True, key[order][1:] != key[order][:-1]][:len(order)]
+    lead = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    return order[first], order[(doc[order] != doc[lead]) | (start[order] != start[lead])]
+
+
+def string_runs(strings: list[bytes], doc: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(hash, doc, start) of all strings of ``length`` bytes in ``strings``, equal
+    ones side by side; string i lies at ``at[i]`` in document ``doc[i]``."""
     joined = b"".join(s + b"\0" for s in strings)
     order = np.array(grouped_suffix_order(list(joined)), np.int64)
     limits = np.r_[0, np.cumsum([len(s) + 1 for s in strings])]
     owner = np.searchsorted(limits, order, "right") - 1
     whole = order + length < limits[owner + 1]  # the mark after each string stays outside
     order, owner = order[whole], owner[whole]
-    hashed = Hashed(np.frombuffer(joined, np.uint8))(order, order + length)
-    run = np.cumsum(np.r_[True, hashed[1:] != hashed[:-1]])
-    doc, start = doc[owner], at[owner] + order - limits[owner]
-    order = np.lexsort((start, doc, run))
-    run, doc, start = run[order], doc[order], start[order]
-    first = np.maximum.accumulate(np.where(np.r_[True, run[1:] != run[:-1]], np.arange(len(run)), 0))
-    later = (doc != doc[first]) | (start != start[first])
-    return doc[later], start[later]
+    return Hashed(np.frombuffer(joined, np.uint8))(order, order + length), doc[owner], at[owner] + order - limits[owner]
+
+
+def shared_windows(strings: list[bytes], doc: np.ndarray, at: np.ndarray, length: int) -> pd.DataFrame:
+    """Spans of all strings of ``length`` bytes in ``strings`` that start earlier too.
+
+    Suffixes are ordered ``BLOCK`` strings at a time, which bounds memory however
+    many strings there are. Each block passes on only the earliest of its equal
+    strings, and these are compared across blocks."""
+    leads, later, spans, limit = [], [], [], FLUSH
+    for i in range(0, len(strings), BLOCK):
+        key, d, start = string_runs(strings[i:i + BLOCK], doc[i:i + BLOCK], at[i:i + BLOCK], length)
+        run = np.cumsum(np.r_[True, key[1:] != key[:-1]][:len(key)])
+        first, again = later_ones(run, d, start)
+        leads.append((key[first], d[first], start[first]))
+        later.append((d[again], start[again]))
+        if i + BLOCK >= len(strings) or sum(len(x[0]) for x in leads) > limit:
+            key, d, start = (np.concatenate(x) for x in zip(*leads))
+            first, again = later_ones(key, d, start)
+            leads, limit = [(key[first], d[first], start[first])], max(FLUSH, 2 * len(first))
+            d, start = (np.concatenate(x) for x in zip(*later, (d[again], start[again])))
+            spans.append(joined_spans(d, start, start + length))
+            later = []
+    return joined_spans(*(np.concatenate([x[c].to_numpy() for x in spans]) for c in ("doc", "start", "end")))
 
 
 PACKED = "bucket int, gram binary, content binary, doc binary, at binary, size binary, text binary"
@@ -170,14 +196,10 @@ def removed_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         def packed() -> Iterator[pd.DataFrame]:
             g, c, doc, at, size = (np.concatenate([h[i] for h in held]) for i in range(5))
             text = [t for h in held for t in h[5]]
-            order = np.lexsort((at, doc, c))
-            first = np.r_[True, c[order][1:] != c[order][:-1]]
-            lead = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-            later = order[(doc[order] != doc[lead]) | (at[order] != at[lead])]
+            sent, later = later_ones(c, doc, at)
             known = joined_spans(doc[later], at[later], at[later] + size[later])
             yield pd.DataFrame([(int(g[0] % np.uint64(n)), b"", b"", planes(known["doc"].to_numpy()),
                                  planes(known["start"].to_numpy()), planes(known["end"].to_numpy()), b"")], columns=columns)
-            sent = order[first]
             bucket = (g[sent] % np.uint64(n)).astype(np.int64)
             sent, bucket = sent[np.argsort(bucket, kind="stable")], np.sort(bucket)
             limits = np.searchsorted(bucket, np.arange(n + 1))
@@ -224,12 +246,12 @@ def removed_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
         mixed = mixed[np.r_[False, same][:len(mixed)] | np.r_[same, False][:len(mixed)]]
         limits = np.r_[np.flatnonzero(np.r_[True, g[mixed][1:] != g[mixed][:-1]][:len(mixed)]), len(mixed)]
         block = 0
-        for i in range(1, len(limits)):  # whole gram groups, in blocks that a processor's cache can hold
-            if limits[i] - limits[block] >= 48 or i == len(limits) - 1:
+        for i in range(1, len(limits)):  # whole gram groups, many small ones together
+            if limits[i] - limits[block] >= 4096 or i == len(limits) - 1:
                 own = mixed[limits[block]:limits[i]]
                 strings = [text[e - s:e] for s, e in zip(size[own].tolist(), ends[own].tolist())]
-                found, start = shared_windows(strings, doc[own], at[own], length)
-                out.append((found, start, start + length))
+                found = shared_windows(strings, doc[own], at[own], length)
+                out.append(tuple(found[c].to_numpy() for c in ("doc", "start", "end")))
                 block = i
         return joined_spans(*(np.concatenate(x) for x in zip(*out)))
 

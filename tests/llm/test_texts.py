@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 from pyspark.sql import functions as F
@@ -64,6 +65,39 @@ def test_repeated_bytes(docs, rows):
     assert Counter((r["doc_id"], bytes(r["kept"])) for r in got) == Counter((i, bytes(s)) for i, s in want)
 
 
+def test_strings_are_compared_across_blocks(monkeypatch):
+    """Many strings that share a passage at different offsets, against brute force."""
+    monkeypatch.setattr(suffix_dedup, "FLUSH", 1000)
+    r = random.Random(5)
+    common = bytes(r.randrange(97, 123) for _ in range(160))
+    noise = lambda: bytes(r.randrange(97, 99) for _ in range(r.randrange(30)))
+    for count in (1, 5, 100, 300):
+        cuts = [r.randrange(60) for _ in range(count)]
+        strings = [noise() + common[a:a + r.randrange(90, 160)] + noise() for a in cuts]
+        doc, at = np.array([r.randrange(50) for _ in strings]), np.arange(count) * 1000
+        got = suffix_dedup.shared_windows(strings, doc, at, 100)
+        covered = {(row.doc, b) for row in got.itertuples() for b in range(row.start, row.end)}
+        places = sorted((d, a + j, s[j:j + 100]) for s, d, a in zip(strings, doc.tolist(), at.tolist()) for j in range(len(s) - 99))
+        seen, expected = set(), set()
+        for d, start, text in places:
+            if text in seen:
+                expected |= {(d, b) for b in range(start, start + 100)}
+            seen.add(text)
+        assert covered == expected
+
+
+def test_one_rare_style_does_not_reject_short_texts(spark):
+    """A text that repeats one word gets a centroid of its own, near which short texts still pass."""
+    words = "the house stands near old river where people often meet and talk about weather".split()
+    r = random.Random(2)
+    rows = [(i, " ".join(r.choices(words, k=30)), "en") for i in range(60)] + [(60, "weather " * 200, "en")]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(1, "talk about weather"), (2, "weather people"), (3, "Съешь ещё этих мягких французских булок")],
+                                  "doc_id long, text string")
+    accepted = {x["doc_id"]: x["accepted"] for x in language_id.identify_languages(texts, model).collect()}
+    assert accepted == {1: True, 2: True, 3: False}
+
+
 def test_suffix_order_equals_sorting():
     rng = random.Random(1)
     for _ in range(500):

@@ -125,6 +125,12 @@ def enrich_items_with_brand(spark: SparkSession, data_dir: str) -> DataFrame:
         "receipt_id", "item_position", "brand_cpg_id", "brand_name", "category_name")
 
 
+def brand_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with an ambiguous cpg id, resolved through their brand code."""
+    wh = _wh(spark, data_dir)
+    return silver.brand_link_repair(wh.items(), wh.bronze("brands"))
+
+
 def refresh_receipt_items_incremental(spark: SparkSession, data_dir: str,
                                       cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Items built at a cutoff, then refreshed for later files only."""
@@ -214,6 +220,12 @@ def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.signup_cohort_activity(_wh(spark, data_dir).items())
 
 
+def user_repeat_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of users who scan again within 30, 60 and 90 days of their first scan."""
+    wh = _wh(spark, data_dir)
+    return analyses.user_repeat_scanning(wh.bronze("receipts"), wh.bronze("users"))
+
+
 def brand_spend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and receipts per buyer state and brand code."""
     wh = _wh(spark, data_dir)
@@ -267,6 +279,11 @@ def check_spend_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_spend_reconciles(wh.bronze("receipts"), wh.items())
 
 
+def receipt_points_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts whose header points differ from their items' points."""
+    return quality.receipt_points_reconciliation(_wh(spark, data_dir).bronze("receipts"))
+
+
 def check_item_count_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return quality.check_item_count_reconciles(wh.bronze("receipts"), wh.items())

@@ -9,21 +9,21 @@ from kvitto import schemas
 from kvitto.functions.numeric import strict_cast
 
 
-def item_struct_ddl(keys) -> str:
-    """Parse schema reading each listed item key as raw text."""
-    return "array<struct<" + ", ".join(f"`{k}`: string" for k in keys) + ">>"
+def item_ddl(keys) -> str:
+    """Parse schema of one item, reading each listed key as raw text."""
+    return "struct<" + ", ".join(f"`{k}`: string" for k in keys) + ">"
 
 
-def parse_item_list(list_text: Column, keys, what: str = "rewardsReceiptItemList") -> Column:
+def parse_item_list(list_text: Column, keys) -> Column:
     """The item list as an array of structs of raw text values.
 
-    A non-empty list that does not parse as an array of objects (for example
-    one holding a bare number) fails the job instead of losing the receipt.
+    An element that is not an object, such as a bare number, keeps its place
+    and has no values. Lists holding one are parsed element by element.
     """
-    parsed = F.from_json(list_text, item_struct_ddl(keys))
-    broken = parsed.isNull() & list_text.isNotNull() & (F.coalesce(F.json_array_length(list_text), F.lit(1)) > 0)
-    return F.when(broken, F.raise_error(F.concat(F.lit(f"{what} is not a list of objects: "), list_text))
-                  .cast(item_struct_ddl(keys))).otherwise(parsed)
+    parsed = F.from_json(list_text, f"array<{item_ddl(keys)}>")
+    mixed = parsed.isNull() & (F.json_array_length(list_text) > 0)
+    single = F.transform(F.from_json(list_text, "array<string>"), lambda e: F.from_json(e, item_ddl(keys)))
+    return F.when(mixed, single).otherwise(parsed)
 
 
 def typed_item_fields(item: Column) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvitto import schemas
-from kvitto.functions.dates import epoch_ms_to_date, month_start, months_before
+from kvitto.functions.dates import MS_PER_DAY, epoch_ms_to_date, month_start, months_before
 from kvitto.functions.numeric import round_money
 from kvitto.operators.joins import join_lookup
 from kvitto.operators.ranking import rank_in_partition, top_k, top_n_with_ties
@@ -188,6 +188,23 @@ def signup_cohort_activity(items: DataFrame) -> DataFrame:
         F.count_distinct("receipt_id").cast("bigint").alias("receipts"))
 
 
+def user_repeat_scanning(receipts: DataFrame, users: DataFrame, days: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Per sign-up month, the share of scanning users whose second scan comes
+    within some days of their first.
+
+    Scans are counted against each user's first one, so an account with very
+    many receipts only meets partial aggregations."""
+    scans = receipts.where(F.col("dateScanned").isNotNull()).select("userId", "dateScanned")
+    firsts = scans.groupBy("userId").agg(F.min("dateScanned").alias("first_scan"))
+    known = users.select(F.col("id").alias("userId"), month_start(epoch_ms_to_date("createdDate")).alias("signup_month"))
+    since = F.col("dateScanned") - F.col("first_scan")
+    per_user = join_lookup(scans, firsts, "userId").groupBy("userId").agg(
+        *[F.count_if(since <= n * MS_PER_DAY).alias(f"scans_{n}d") for n in days])
+    return per_user.join(known, "userId").groupBy("signup_month").agg(
+        F.count(F.lit(1)).alias("users"),
+        *[F.avg((F.col(f"scans_{n}d") > 1).cast("int")).alias(f"share_{n}d") for n in days])
+
+
 def brand_spend_by_state(items: DataFrame, users: DataFrame) -> DataFrame:
     """Spend and receipts per buyer's state and brand code (known users)."""
     states = users.select(F.col("id").alias("user_id"), "state")

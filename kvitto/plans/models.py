@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvitto.operators.items import item_struct_ddl
+from kvitto.operators.items import item_ddl, parse_item_list
 from kvitto.operators.joins import join_lookup
 
 REVIEWED = ("FINISHED", "REJECTED")
@@ -35,8 +35,8 @@ def _flag(c) -> F.Column:
 def rejection_features(receipts: DataFrame, users: DataFrame) -> DataFrame:
     """Numeric features per receipt from header fields, the item list and the
     user row; status, finishedDate and pointsAwardedDate are never used."""
-    items = F.coalesce(F.from_json("rewardsReceiptItemList", item_struct_ddl(FEATURE_ITEM_KEYS)),
-                       F.array().cast(item_struct_ddl(FEATURE_ITEM_KEYS)))
+    items = F.coalesce(parse_item_list(F.col("rewardsReceiptItemList"), FEATURE_ITEM_KEYS),
+                       F.array().cast(f"array<{item_ddl(FEATURE_ITEM_KEYS)}>"))
     n = F.size(items).cast("double")
     price_sum = F.aggregate(items, F.lit(0.0),
                             lambda acc, x: acc + F.coalesce(x["finalPrice"].try_cast("double"), F.lit(0.0)))
@@ -123,7 +123,7 @@ def raw_items(receipts: DataFrame) -> DataFrame:
     """Bronze receipt items with the keys used for imputation."""
     exploded = receipts.select(
         F.col("id").alias("receipt_id"),
-        F.posexplode(F.from_json("rewardsReceiptItemList", item_struct_ddl(IMPUTE_ITEM_KEYS)))
+        F.posexplode(parse_item_list(F.col("rewardsReceiptItemList"), IMPUTE_ITEM_KEYS))
         .alias("item_position", "item"))
     return exploded.select(
         "receipt_id", F.col("item_position").cast("int"),

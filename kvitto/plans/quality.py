@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kvitto import schemas
 from kvitto.functions.json import list_is_empty
+from kvitto.functions.numeric import strict_cast
+from kvitto.operators.items import parse_item_list
 from kvitto.operators.joins import join_lookup
 
 
@@ -70,6 +72,19 @@ def check_spend_reconciles(receipts: DataFrame, items: DataFrame) -> DataFrame:
         "receipt_id", "totalSpent", F.col("item_spend").alias("item_total_spent"))
 
 
+def receipt_points_reconciliation(receipts: DataFrame) -> DataFrame:
+    """Receipts whose header points differ from the sum of their items' points.
+
+    Each list is summed within its row, so nothing is shuffled."""
+    points = F.filter(F.transform(parse_item_list(F.col("rewardsReceiptItemList"), ["pointsEarned"]),
+                                  lambda item: strict_cast(item["pointsEarned"], schemas.DEC, "item pointsEarned")),
+                      lambda p: p.isNotNull())
+    total = F.aggregate(points, F.lit(0).cast(schemas.SUM_DEC), lambda a, p: (a + p).cast(schemas.SUM_DEC))
+    return (receipts.where(F.col("pointsEarned").isNotNull())
+            .select(F.col("id").alias("receipt_id"), "pointsEarned", F.when(F.size(points) > 0, total).alias("item_points"))
+            .where(F.col("pointsEarned") != F.col("item_points")))
+
+
 def check_item_count_reconciles(receipts: DataFrame, items: DataFrame) -> DataFrame:
     """Receipts whose declared item count differs from their line count."""
     joined = item_rollup(items).join(_headers(_non_empty(receipts)), "receipt_id", "inner")

@@ -96,3 +96,17 @@ def enrich_items_with_brand(items: DataFrame, brands: DataFrame) -> DataFrame:
     return join_lookup(items, lookup, "brand_cpg_id", "left").select(
         "receipt_id", "item_position", "brand_cpg_id", "brand_name", "category_name",
         *[c for c in items.columns if c not in ("receipt_id", "item_position", "brand_cpg_id")])
+
+
+def brand_link_repair(items: DataFrame, brands: DataFrame) -> DataFrame:
+    """Items whose cpg id several brands share, with the brand that their brand
+    code names, where exactly one brand of the catalog carries that code."""
+    shared = (brands.where(F.col("cpgId").isNotNull()).groupBy(F.col("cpgId").alias("brand_cpg_id"))
+              .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("brand_cpg_id"))
+    named = (brands.where(F.col("brandCode").isNotNull()).groupBy(F.col("brandCode").alias("brand_code"))
+             .agg(F.count(F.lit(1)).alias("n"), F.first("id").alias("brand_id"), F.first("name").alias("brand_name"))
+             .where("n = 1").drop("n"))
+    coded = items.where("brand_cpg_id IS NOT NULL AND brand_code IS NOT NULL").select(
+        "receipt_id", "item_position", "brand_cpg_id", "brand_code")
+    return join_lookup(join_lookup(coded, shared, "brand_cpg_id"), named, "brand_code").select(
+        "receipt_id", "item_position", "brand_cpg_id", "brand_code", "brand_id", "brand_name")

@@ -77,14 +77,14 @@ def test_list_that_is_an_object_rejects_the_file(spark):
     assert jobs.ingest_receipts_bronze(spark, folder).count() == 0
 
 
-def test_list_holding_a_number_fails_the_build(spark):
-    receipts = spark.createDataFrame([("r1", '[1, {"barcode": "x"}]')], "id string, rewardsReceiptItemList string")
+def test_elements_that_are_not_objects_are_items_without_values(spark):
+    receipts = spark.createDataFrame([("r1", '[1, {"barcode": "x"}, "{", [2]]')], "id string, rewardsReceiptItemList string")
     receipts = receipts.select("id", F.lit(None).cast("string").alias("rewardsReceiptStatus"),
                                *[F.lit(None).cast("bigint").alias(c) for c in ("purchaseDate", "finishedDate", "createDate")],
                                F.lit(None).cast("string").alias("userId"), "rewardsReceiptItemList")
     users = spark.createDataFrame([], "id string, active boolean, createdDate bigint")
-    with pytest.raises(Exception):
-        build_receipt_items(receipts, users).collect()
+    items = build_receipt_items(receipts, users).orderBy("item_position").collect()
+    assert [(r.item_position, r.barcode) for r in items] == [(0, None), (1, "x"), (2, None), (3, None)]
 
 
 def test_empty_objects_and_nulls_are_items(spark):
@@ -124,3 +124,23 @@ def test_null_spend_ranks_first_and_ties_are_bounded(spark):
     tied = spark.createDataFrame([(c, 1) for c in "ABCDEF"], "b string, n bigint")
     assert top_k(tied, "n", 5, ["b"]).count() == 5
     assert top_n_with_ties(tied.withColumn("m", F.lit(1)), ["m"], "n", 5).count() == 6
+
+
+def test_header_points_are_compared_with_item_points(spark):
+    lists = {"equal": (45, [{"pointsEarned": "45.0"}]), "off": (45, [{"pointsEarned": "5"}, {}, {"pointsEarned": 39.5}]),
+             "unknown": (45, [{}, {"pointsEarned": None}]), "empty": (45, []), "no header": (None, [{"pointsEarned": "5"}])}
+    folder = load(spark, [("f1", "2021-01-01T00:00:00", doc(k, 1, pointsEarned=p, rewardsReceiptItemList=items))
+                          for k, (p, items) in lists.items()])
+    rows = jobs.receipt_points_reconciliation(spark, folder).collect()
+    assert [(r.receipt_id, float(r.pointsEarned), float(r.item_points)) for r in rows] == [("off", 45, 44.5)]
+
+
+def test_second_scans_are_counted_from_the_first(spark):
+    day = lambda n: {"$date": ms("2021-01-01") + n * 86_400_000}
+    scans = {"same instant": (0, 0), "day 30": (0, 30, 80), "day 61": (5, 66), "once": (3,), "never": ()}
+    users = [(U, "2021-01-01T00:00:00", {"_id": {"$oid": u}, "createdDate": {"$date": ms("2020-12-31")}}) for u in scans]
+    receipts = [("f1", "2021-01-01T00:00:00", doc(f"{u}{i}", 1, userId=u, dateScanned=day(n)))
+                for u, days in scans.items() for i, n in enumerate(days)]
+    receipts += [("f1", "2021-01-01T00:00:00", doc(f"s{i}", 1, userId="stranger", dateScanned=day(i))) for i in range(3)]
+    row, = jobs.user_repeat_scanning(spark, load(spark, receipts, users)).collect()
+    assert tuple(row) == (date(2020, 12, 1), 4, 0.5, 0.5, 0.75)

@@ -18,6 +18,9 @@ from kvitto.functions.json import is_json_object, json_text, list_length, wrappe
 MIN_LONG = -(2**63)
 # Field that receives the text of a line that is not one JSON object.
 CORRUPT = "_corrupt_line"
+# Kinds whose JSON type matters: the text "true" is not a boolean.
+TYPED = ("decimal", "boolean")
+PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
 def _long_from_text(text: Column) -> Column:
@@ -27,15 +30,23 @@ def _long_from_text(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), integral)
 
 
+def _has_value(raw: Column) -> Column:
+    """Whether a variant is present, and neither a JSON null nor an empty text."""
+    return raw.isNotNull() & ~F.is_variant_null(raw) & (F.coalesce(F.try_variant_get(raw, "$", "string"), F.lit("?")) != "")
+
+
 def _convert(field: schemas.Field, raw: Column) -> tuple[Column, Column]:
-    """(typed value, is_bad) for one bronze field given its raw JSON text."""
+    """(typed value, is_bad) for one bronze field given its raw JSON text or variant."""
     kind = field.kind
     if kind == "text":
         return F.nullif(raw, F.lit("")), F.lit(False)
     if kind == "decimal":
-        text = F.nullif(raw, F.lit(""))
-        value = text.try_cast(schemas.DEC)
-        return value, text.isNotNull() & value.isNull()
+        text = F.when(F.schema_of_variant(raw) == "STRING", raw.cast("string"))
+        plain = text.isNull() | text.rlike(PLAIN_DECIMAL)
+        value = F.when(plain, F.try_variant_get(raw, "$", schemas.DEC))
+        # Variants read booleans as numbers; only numbers and texts count here.
+        wrong = F.schema_of_variant(raw) == "BOOLEAN"
+        return F.when(~wrong, value), _has_value(raw) & (wrong | value.isNull())
     if kind == "date":
         inner = wrapped_date(raw)
         value = _long_from_text(inner)
@@ -43,9 +54,8 @@ def _convert(field: schemas.Field, raw: Column) -> tuple[Column, Column]:
         bad = raw.isNotNull() & (not_wrapper | (inner.isNotNull() & value.isNull()))
         return value, bad
     if kind == "boolean":
-        text = F.nullif(raw, F.lit(""))
-        value = F.when(text.isin(*("true", "false")), text == F.lit("true"))
-        return value, text.isNotNull() & value.isNull()
+        value = F.when(F.schema_of_variant(raw) == "BOOLEAN", F.try_variant_get(raw, "$", "boolean"))
+        return value, _has_value(raw) & value.isNull()
     if kind == "list":
         n = list_length(raw)
         value = F.when(raw.isNull() | (n == 0), F.lit("[]")).otherwise(raw)
@@ -67,8 +77,8 @@ def conform_lines(lines: DataFrame, collection: str, keep_body: bool = False) ->
     The body is kept only for failing lines unless ``keep_body`` is set.
     """
     fields = schemas.FIELDS[collection]
-    keys = sorted({f.key for f in fields})
-    raw_schema = ", ".join(f"`{k}` string" for k in keys) + f", `{CORRUPT}` string"
+    keys = {f.key: "variant" if f.kind in TYPED else "string" for f in fields}
+    raw_schema = ", ".join(f"`{k}` {t}" for k, t in sorted(keys.items())) + f", `{CORRUPT}` string"
     raw = F.from_json("body", raw_schema, {"columnNameOfCorruptRecord": CORRUPT})
     parsed = lines.select(
         "src_file", "line_no", "landed_at", "body",

@@ -83,7 +83,7 @@ u_typed AS (
     j->'$.createdDate' AS d_created, TRY_CAST(j->>'$.createdDate."$date"' AS BIGINT) AS createdDate,
     NULLIF(j->>'$.role', '') AS role,
     NULLIF(j->>'$.active', '') AS t_active,
-    CASE NULLIF(j->>'$.active', '') WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS active,
+    CASE WHEN json_type(j, '$.active') = 'BOOLEAN' THEN (j->>'$.active') = 'true' END AS active,
     NULLIF(j->>'$.signUpSource', '') AS signUpSource,
     j->'$.lastLogin' AS d_login, TRY_CAST(j->>'$.lastLogin."$date"' AS BIGINT) AS lastLoginDate
   FROM u_obj
@@ -118,7 +118,7 @@ b_typed AS (
     NULLIF(j->>'$.category', '') AS category, NULLIF(j->>'$.categoryCode', '') AS categoryCode,
     NULLIF(j->>'$.name', '') AS name,
     NULLIF(j->>'$.topBrand', '') AS t_top,
-    CASE NULLIF(j->>'$.topBrand', '') WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END AS topBrand,
+    CASE WHEN json_type(j, '$.topBrand') = 'BOOLEAN' THEN (j->>'$.topBrand') = 'true' END AS topBrand,
     json_type(j, '$.cpg') AS cpg_type,
     CASE WHEN json_type(j, '$.cpg."$id"."$oid"') = 'VARCHAR' THEN j->>'$.cpg."$id"."$oid"' END AS cpgId,
     NULLIF(j->>'$.cpg."$ref"', '') AS cpgRef

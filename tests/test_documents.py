@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kvitto.functions.json import is_json_object
+from kvitto.operators.documents import conform_lines
 from kvitto.operators.graph import connected_components, link_components
 from kvitto.plans.profiles import profile_raw_documents
 
@@ -39,3 +40,23 @@ def test_long_chains_are_one_component(spark):
     keyed = spark.createDataFrame([("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2")], "node string, key string")
     nodes = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "node string")
     assert dict(connected_components(keyed, nodes).collect()) == {"a": "a", "b": "a", "c": "a", "d": "d"}
+
+
+@pytest.mark.parametrize("collection, key, value, expected", [
+    ("users", "active", "true", True), ("users", "active", "false", False), ("users", "active", "null", None),
+    ("users", "active", '"true"', "bad_value"), ("users", "active", "1", "bad_value"),
+    ("receipts", "totalSpent", "26.4", 26.4), ("receipts", "totalSpent", '"26.40"', 26.4), ("receipts", "totalSpent", "1e3", 1000),
+    ("receipts", "totalSpent", '""', None), ("receipts", "totalSpent", "null", None), ("receipts", "totalSpent", "-7", -7),
+    # Made-up corrupt values.
+    ("receipts", "totalSpent", '"1e3"', "bad_value"), ("receipts", "totalSpent", '" 5 "', "bad_value"),
+    ("receipts", "totalSpent", '"62,12"', "bad_value"), ("receipts", "totalSpent", "true", "bad_value"),
+    ("receipts", "totalSpent", "[1]", "bad_value"), ("receipts", "totalSpent", "{}", "bad_value"),
+    ("receipts", "totalSpent", "1" + "0" * 40, "bad_value"),
+])
+def test_values_convert_only_from_their_json_type(spark, collection, key, value, expected):
+    line = spark.createDataFrame([("f", 1, None, f'{{"_id":{{"$oid":"a"}},"{key}":{value}}}')], LINES)
+    row = conform_lines(line, collection).first()
+    if expected == "bad_value":
+        assert row["problem"] == expected
+    else:
+        assert row["problem"] is None and (row[key] if row[key] is None or expected in (True, False) else float(row[key])) == expected

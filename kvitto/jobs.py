@@ -21,8 +21,10 @@ from kvitto.operators.graph import connected_components
 from kvitto.plans import analyses, approx, bronze, history, models, profiles, quality, silver, transfer
 from kvitto.plans.incremental import refresh_receipt_items_incremental as _refresh_incremental
 from kvitto.plans.refresh import daily_refresh as _daily_refresh
+from kvitto.plans.refresh import restate_gold
 from kvitto.plans.warehouse import Warehouse, open_warehouse, silver_columns
-from kvitto.session import new_folder
+from kvitto.session import configure, new_folder
+from kvitto.sources.landing import read_ndjson_lines
 from kvitto.sources.tables import materialize
 
 AS_OF = "2021-02-20"
@@ -91,6 +93,13 @@ def load_delimited_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer.load_transfer(spark, f"{folder}/receipts", "receipts")
 
 
+def flatten_landed_files(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Documents of each collection's folder of JSON-lines files as dotted fields."""
+    parts = [profiles.flatten_documents(read_ndjson_lines(configure(spark), folder))
+             .select(F.lit(c).alias("collection"), "src_file", "line_no", "fields") for c, folder in folders.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- silver --------------------------------------------------------------------
 
 def build_receipt_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +155,15 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily_refresh(spark, {c: wh.feed(c) for c in COLLECTIONS}, new_folder(spark, "refresh"))
 
 
+def gold_restatement_report(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Brand-month figures that files landed after a cutoff change, when applied
+    to tables stored from the earlier files."""
+    wh, root = _wh(spark, data_dir), new_folder(spark, "gold")
+    feeds, at = {c: wh.feed(c) for c in ("receipts", "users")}, utc_instant(cutoff)
+    restate_gold(spark, {c: f.where(F.col("landed_at") <= at) for c, f in feeds.items()}, root)
+    return restate_gold(spark, {c: f.where(F.col("landed_at") > at) for c, f in feeds.items()}, root)
+
+
 # --- analyses ------------------------------------------------------------------
 
 def top_brands_by_receipts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
@@ -226,6 +244,16 @@ def user_repeat_scanning(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.user_repeat_scanning(wh.bronze("receipts"), wh.bronze("users"))
 
 
+def reward_return_effect(spark: SparkSession, data_dir: str, as_of: str = AS_OF, months: int = 6) -> DataFrame:
+    """Return to scanning and next spend after receipts, per bonus reason."""
+    return analyses.reward_return_effect(_wh(spark, data_dir).bronze("receipts"), as_of, months)
+
+
+def brand_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands found on the same receipts, with their lift."""
+    return analyses.brand_pairs_bought_together(_wh(spark, data_dir).items())
+
+
 def brand_spend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and receipts per buyer state and brand code."""
     wh = _wh(spark, data_dir)
@@ -284,6 +312,11 @@ def receipt_points_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return quality.receipt_points_reconciliation(_wh(spark, data_dir).bronze("receipts"))
 
 
+def item_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items marked for review or corrected by the user."""
+    return quality.item_review_queue(_wh(spark, data_dir).bronze("receipts"))
+
+
 def check_item_count_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     return quality.check_item_count_reconciles(wh.bronze("receipts"), wh.items())

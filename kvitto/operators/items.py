@@ -26,10 +26,10 @@ def parse_item_list(list_text: Column, keys) -> Column:
     return F.when(mixed, single).otherwise(parsed)
 
 
-def typed_item_fields(item: Column) -> list[Column]:
-    """The ten silver item columns with strict conversions."""
+def typed_item_fields(item: Column, fields=schemas.ITEM_FIELDS) -> list[Column]:
+    """Item columns with strict conversions, the ten silver ones by default."""
     out = []
-    for key, name, spark_type in schemas.ITEM_FIELDS:
+    for key, name, spark_type in fields:
         raw = item[key]
         value = raw if spark_type == "string" else strict_cast(raw, spark_type, f"item {key}")
         out.append(value.alias(name))

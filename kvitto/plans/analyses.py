@@ -6,7 +6,7 @@ clock), and return DataFrames; none collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvitto import schemas
@@ -14,6 +14,7 @@ from kvitto.functions.dates import MS_PER_DAY, epoch_ms_to_date, month_start, mo
 from kvitto.functions.numeric import round_money
 from kvitto.operators.joins import join_lookup
 from kvitto.operators.ranking import rank_in_partition, top_k, top_n_with_ties
+from kvitto.session import shared_folder
 
 STATUSES = ("FINISHED", "REJECTED")
 
@@ -205,6 +206,50 @@ def user_repeat_scanning(receipts: DataFrame, users: DataFrame, days: tuple[int,
         *[F.avg((F.col(f"scans_{n}d") > 1).cast("int")).alias(f"share_{n}d") for n in days])
 
 
+def reward_return_effect(receipts: DataFrame, as_of, months: int) -> DataFrame:
+    """Per bonus reason, how many receipts a next one of the same user follows,
+    after how many days, and what is spent on it.
+
+    Receipts are ordered within a user's day, and days by their first receipt,
+    so an account with very many receipts is spread over its days."""
+    scans = (receipts.where(F.col("userId").isNotNull())
+             .select("userId", epoch_ms_to_date("dateScanned").alias("day"), "dateScanned", "id",
+                     "bonusPointsEarnedReason", F.struct("dateScanned", "id", "totalSpent").alias("scan"))
+             .where(F.col("day") >= months_before(as_of, months)))
+    in_day = Window.partitionBy("userId", "day").orderBy("dateScanned", "id")
+    days = (scans.groupBy("userId", "day").agg(F.min("scan").alias("first"))
+            .select("userId", "day", F.lead("first").over(Window.partitionBy("userId").orderBy("day")).alias("later_day")))
+    following = (scans.withColumn("same_day", F.lead("scan").over(in_day)).join(days, ["userId", "day"])
+                 .select("bonusPointsEarnedReason", "dateScanned", F.coalesce("same_day", "later_day").alias("next")))
+    return following.groupBy("bonusPointsEarnedReason").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count("next").alias("returned"),
+        F.avg((F.col("next.dateScanned") - F.col("dateScanned")) / MS_PER_DAY).alias("avg_days_to_next"),
+        F.avg("next.totalSpent").cast("double").alias("avg_next_spend"))
+
+
+def brand_pairs_bought_together(items: DataFrame) -> DataFrame:
+    """Brand codes found on the same receipts, with how much more often than
+    chance (lift).
+
+    A receipt's codes meet inside its own row. Each code is paired with itself
+    too, which counts its receipts in the same pass."""
+    baskets = (items.where(F.col("brand_code").isNotNull()).groupBy("receipt_id")
+               .agg(F.array_sort(F.collect_set("brand_code")).alias("codes")))
+    together = (baskets.select("codes", F.posexplode("codes").alias("place", "brand_a"))
+                .select("brand_a", F.explode(F.expr("slice(codes, place + 1, size(codes))")).alias("brand_b"))
+                .groupBy("brand_a", "brand_b").agg(F.count(F.lit(1)).alias("receipts_both")))
+    shared_folder(items.sparkSession)
+    together = together.checkpoint()
+    alone = together.where("brand_a = brand_b")
+    pairs = together.where("brand_a <> brand_b")
+    for side in ("a", "b"):
+        pairs = join_lookup(pairs, alone.select(f"brand_{side}", F.col("receipts_both").alias(f"receipts_{side}")), f"brand_{side}")
+    receipts = baskets.count()
+    lift = F.col("receipts_both") * F.lit(float(receipts)) / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
+    return pairs.select("brand_a", "brand_b", "receipts_both", "receipts_a", "receipts_b", lift.alias("lift"))
+
+
 def brand_spend_by_state(items: DataFrame, users: DataFrame) -> DataFrame:
     """Spend and receipts per buyer's state and brand code (known users)."""
     states = users.select(F.col("id").alias("user_id"), "state")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvitto import schemas
-from kvitto.operators.documents import apply_order, conform_lines
+from kvitto.operators.documents import apply_order
 from kvitto.operators.joins import join_lookup
 from kvitto.operators.upsert import upsert_by_key
 from kvitto.plans import bronze as bronze_plans
@@ -72,7 +72,3 @@ def refresh_receipt_items_incremental(spark: SparkSession, staged: dict[str, Dat
         changed_ids(view0["users"], view1["users"], "users")), f"{folder}/affected")
     return materialize(refresh_items(items0, view1["receipts"], view1["users"], affected),
                        f"{folder}/items1")
-
-
-def conform_feed(lines: DataFrame, collection: str) -> DataFrame:
-    return conform_lines(lines, collection)

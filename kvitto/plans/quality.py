@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kvitto import schemas
 from kvitto.functions.json import list_is_empty
 from kvitto.functions.numeric import strict_cast
-from kvitto.operators.items import parse_item_list
+from kvitto.operators.items import explode_items, parse_item_list, typed_item_fields
 from kvitto.operators.joins import join_lookup
 
 
@@ -16,6 +16,17 @@ def _non_empty(receipts: DataFrame) -> DataFrame:
     return receipts.where(F.json_array_length("rewardsReceiptItemList") > 0)
 
 
+def item_review_queue(receipts: DataFrame) -> DataFrame:
+    """Items marked for review or corrected by the user, with the recorded
+    values beside the user's."""
+    items = explode_items(_non_empty(receipts), "rewardsReceiptItemList", ["id", "rewardsReceiptStatus"],
+                          [key for key, _, _ in schemas.REVIEW_FIELDS])
+    typed = items.select(F.col("id").alias("receipt_id"), F.col("item_position").cast("int").alias("item_position"),
+                         "rewardsReceiptStatus", *typed_item_fields(F.col("item"), schemas.REVIEW_FIELDS))
+    return typed.where("needs_review OR flagged_new_item OR flagged_barcode IS NOT NULL "
+                       "OR flagged_price IS NOT NULL OR flagged_quantity IS NOT NULL")
+
+
 def check_users_without_create_date(users: DataFrame, items: DataFrame) -> DataFrame:
     """Users whose ids appear on items carrying no user creation date.
 

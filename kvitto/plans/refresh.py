@@ -22,7 +22,7 @@ from kvitto.operators.documents import conform_lines
 from kvitto.operators.joins import join_lookup
 from kvitto.plans import bronze as bronze_plans
 from kvitto.plans.incremental import affected_receipts, apply_files, changed_ids, refresh_items
-from kvitto.plans.silver import build_receipt_items
+from kvitto.plans.silver import build_receipt_items, gold_brand_month, with_purchase_month
 from kvitto.sources.tables import committed_children, materialize
 
 COLLECTIONS = ("receipts", "users", "brands")
@@ -52,6 +52,9 @@ class RefreshState:
             return self.spark.createDataFrame([], StructType.fromDDL(_bronze_ddl_with_lineage(c)))
         return self.spark.read.parquet(f"{self.root}/bronze_{c}/v{version:06d}")
 
+    def table(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
+
     def ledger(self) -> DataFrame:
         runs = self.versions("ledger")
         if not runs:
@@ -72,7 +75,7 @@ def daily_refresh(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -
     """Apply files not yet applied, refresh items, report table sizes."""
     state = RefreshState(spark, root)
     applied = state.ledger().select("collection", "src_file")
-    for c in COLLECTIONS:
+    for c in feeds:
         done = applied.where(F.col("collection") == c).select("src_file")
         new_lines = join_lookup(feeds[c], done, "src_file", "left_anti")
         conformed = conform_lines(new_lines, c)
@@ -110,6 +113,49 @@ def _refresh_items(state: RefreshState) -> None:
     materialize(refresh_items(items, receipts, users, affected), target)
 
 
+def refresh_gold(state: RefreshState) -> str | None:
+    """Bring the stored brand-month figures up to the items; returns their version.
+
+    After one step of the items, only groups that hold an affected receipt,
+    before or after the step, are computed anew. Otherwise all are."""
+    items, gold = state.versions("items"), state.versions("gold")
+    if not items or gold[-1:] == items[-1:]:
+        return gold[-1] if gold else None
+    after = state.table("items", items[-1])
+    figures = gold_brand_month(after)
+    if gold and gold[-1:] == items[-2:-1]:
+        affected = state.table("affected", items[-1]).select(F.col("id").alias("receipt_id"))
+        rows = [state.table("items", v).select("receipt_id", "purchase_date", "brand_code") for v in items[-2:]]
+        touched = with_purchase_month(join_lookup(rows[0].union(rows[1]), affected, "receipt_id", "left_semi")).select(
+            F.col("purchase_month").alias("_month"), F.col("brand_code").alias("_code")).distinct()
+        touched = materialize(touched, f"{state.root}/touched/{items[-1]}")
+        same = F.col("purchase_month").eqNullSafe(F.col("_month")) & F.col("brand_code").eqNullSafe(F.col("_code"))
+        fresh = gold_brand_month(with_purchase_month(after).join(touched, same, "left_semi"))
+        figures = state.table("gold", gold[-1]).join(touched, same, "left_anti").unionByName(fresh)
+    materialize(figures, f"{state.root}/gold/{items[-1]}")
+    return items[-1]
+
+
+def restate_gold(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
+    """Apply newly landed files to the tables stored under ``root`` and return
+    the published brand-month figures that this changed."""
+    state = RefreshState(spark, root)
+    old = refresh_gold(state)
+    daily_refresh(spark, feeds, root)
+    new = refresh_gold(state)
+    runs = [state.table("gold", v).withColumn("_run", F.lit(i)) for i, v in enumerate((old, new)) if v]
+    if not runs:
+        raise ValueError("no receipt or user file has been applied yet")
+    figures = F.struct("receipts", "item_lines", "total_spend", "total_quantity")
+    both = reduce(DataFrame.unionByName, runs).groupBy("purchase_month", "brand_code").agg(
+        F.max(F.when(F.col("_run") == 0, figures)).alias("before"), F.max(F.when(F.col("_run") == 1, figures)).alias("after"))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "dropped").otherwise("changed")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        "purchase_month", "brand_code", change.alias("change"),
+        F.col("before.receipts").alias("receipts_before"), F.col("after.receipts").alias("receipts_after"),
+        F.col("before.total_spend").alias("spend_before"), F.col("after.total_spend").alias("spend_after"))
+
+
 def current_items(state: RefreshState) -> DataFrame:
     rv, uv = state.items_version()
     return state.spark.read.parquet(f"{state.root}/items/r{rv:06d}_u{uv:06d}")

@@ -92,6 +92,18 @@ ITEM_FIELDS = [
     ("priceAfterCoupon", "price_after_coupon", DEC),
 ]
 
+# What a user or reviewer changed, beside the recorded values.
+REVIEW_FIELDS = [
+    ("needsReview", "needs_review", "boolean"),
+    ("userFlaggedNewItem", "flagged_new_item", "boolean"),
+    ("barcode", "barcode", "string"),
+    ("userFlaggedBarcode", "flagged_barcode", "string"),
+    ("finalPrice", "final_price", DEC),
+    ("userFlaggedPrice", "flagged_price", DEC),
+    ("quantityPurchased", "qty_purchased", "int"),
+    ("userFlaggedQuantity", "flagged_quantity", "int"),
+]
+
 SILVER_COLUMNS = [
     "receipt_item_id", "receipt_id", "item_position", "rewardsReceiptStatus",
     "purchase_date", "finish_date", "create_date", "user_id", "user_active",

@@ -5,7 +5,8 @@ Columns ``src_file, line_no, landed_at, body``; a file is the natural batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from kvitto import schemas
 
@@ -22,18 +23,20 @@ def read_feed(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed lines straight from newline-delimited JSON files on storage.
 
-    ``landed_at`` is the file's modification time and ``line_no`` the 1-based
-    line number within its file.
+    ``src_file`` is the file's path, or its name where files lie in folders
+    named ``src_file=<name>``; ``landed_at`` is its modification time. Lines are
+    numbered within each block of a file, then shifted by the lines of earlier
+    blocks, so a large file is never numbered by one task.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import Window
-
-    text = spark.read.text(path).select(
-        F.col("value").alias("body"),
-        F.col("_metadata.file_path").alias("src_file"),
+    text = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("src_file") if "src_file" in text.columns else F.col("_metadata.file_path")
+    lines = text.select(
+        F.col("value").alias("body"), name.cast("string").alias("src_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    w = Window.partitionBy("src_file").orderBy("_pos")
-    return text.select("src_file", F.row_number().over(w).cast("bigint").alias("line_no"),
-                       "landed_at", "body")
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("_pos"))
+    earlier = Window.partitionBy("src_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("src_file", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "src_file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    in_block = F.row_number().over(Window.partitionBy("src_file", "block").orderBy("_pos"))
+    return (lines.withColumn("line_no", in_block).join(blocks, ["src_file", "block"])
+            .select("src_file", (F.col("line_no") + F.col("before")).alias("line_no"), "landed_at", "body"))

@@ -37,10 +37,14 @@ def fold(doc_id: Column, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """(doc_id, text, label) of at most ``rows`` labelled documents per label
     value, picked by a hash of the id so that the choice is even and repeatable.
-    With few label values the picked ids are few, and are broadcast."""
+    With few label values the picked ids are few, and are broadcast. Ids whose
+    hash lies far beyond the share wanted of a label never reach its ranking."""
     order = f"row_number() OVER (PARTITION BY {label} ORDER BY xxhash64(doc_id), doc_id)"
-    picked = (labels.where(F.col(label).isNotNull()).select("doc_id", label).distinct()
-              .withColumn("_nth", F.expr(order)).where(F.col("_nth") <= rows).select("doc_id", label))
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", label).distinct()
+    sizes = known.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    near = known.join(F.broadcast(sizes), label).where(place * F.col("_size") < 1.5 * rows + 50)
+    picked = near.withColumn("_nth", F.expr(order)).where(F.col("_nth") <= rows).select("doc_id", label)
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 

@@ -93,10 +93,13 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, kee
     runs = LineRuns(docs.sparkSession, min_docs)
     for n in range(batches):
         runs.add(keys.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == n))
+    # Stored, so that its size is known: a small table is broadcast, and beyond
+    # that a line which very many documents hold is split over tasks.
+    shared = stored(runs.shared(), "shared-lines")
     hits = (keys.dropDuplicates(["doc_id", "text_hash"])
             .select("doc_id", "text_hash", F.posexplode("keys").alias("line", "k"))
             .select("doc_id", "text_hash", "line", "k.*")
-            .join(runs.shared(), KEY, "left_semi")
+            .join(shared, KEY, "left_semi")
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
             .agg(F.collect_list("line").alias("_drop")))
     columns = [c for c in keep if c not in ("text", "n_lines", "n_dropped")]

@@ -1,15 +1,14 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by comparing all pairs of a label.
 
-In every pass the vectors are ordered by label and then by the concatenated
-signs of random projections, and each is compared with a bounded window of its
-neighbours in that order. Near vectors agree on most signs, so in some pass they
-stand close together. Pairs with a high enough cosine are united across passes.
-The links of each vector are then counted exactly within its component, block
-against block, so dense groups lose no link to the window.
+The vectors of a label are dealt into blocks, packed as one row each, and every
+block is compared with itself and with every other block of its label. So each
+pair of near vectors is found, however large the label is and however alike all
+its vectors are. The work grows with the square of a label's distinct vectors;
+it is spread over one task for each pair of blocks.
 
-Equal vectors are one entry with a weight, whatever their number. A pair is
-missed only if no pass brings it, or a chain of links around it, together;
-more passes or a wider window lower that chance.
+Equal vectors are one entry with a weight, whatever their number. A task returns
+a count for each vector that has near ones, and a spanning set of links instead
+of all pairs.
 
 Defined cases: vectors that are null, zero, of another length than most, or hold
 null or non-finite components link with nothing, nor do null labels; repeated
@@ -19,8 +18,6 @@ other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,86 +27,68 @@ from kvitto.llm.corpus import merge_labels, stored
 from kvitto.operators.graph import link_components
 from kvitto.session import configure
 
-BLOCK = 1024
+# Vectors of a block, and how many of them are compared with another block at once.
+BLOCK, SLAB = 1 << 14, 128
 
 
-def unit_rows(embeddings: pd.Series) -> np.ndarray:
-    rows = np.array(embeddings.tolist(), np.float64)
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    rows = vectors.astype(np.float64)
     rows /= np.abs(rows).max(1, keepdims=True)  # so that squares neither overflow nor vanish
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def projected(vectors: DataFrame, size: int, passes: int, bits: int = 62) -> DataFrame:
-    """Each vector once per pass, with the signs of ``bits`` random projections."""
-    planes = np.random.default_rng(7).standard_normal((size, passes * bits))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            signs = (unit_rows(batch["embedding"]) @ planes > 0).reshape(len(batch), passes, bits)
-            codes = signs @ (1 << np.arange(bits)[::-1])
-            for i in range(passes):
-                yield batch.assign(round=i, code=codes[:, i])
-
-    return vectors.select("node", "label", "embedding").mapInPandas(
-        run, f"node long, label {vectors.schema['label'].dataType.simpleString()}, embedding array<float>, round int, code long")
-
-
-def window_links(ordered: DataFrame, window: int, cosine: float) -> DataFrame:
-    """Links between each vector and its near ones among the ``window`` before it."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
-        for batch in batches:
-            batch = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            unit, place = unit_rows(batch["embedding"]), batch[["round", "label"]].to_numpy()
-            found = []
-            for shift in range(1, min(window, len(batch) - 1) + 1):
-                near = np.einsum("ij,ij->i", unit[shift:], unit[:-shift]) >= cosine
-                found.append(np.flatnonzero(near & (place[shift:] == place[:-shift]).all(1))[:, None] + [0, shift])
-            pairs = np.concatenate([np.zeros((0, 2), int), *found])
-            labels = merge_labels(np.arange(len(batch)), pairs[:, 0], pairs[:, 1])
-            nodes, linked = batch["node"].to_numpy(), np.flatnonzero(labels != np.arange(len(batch)))
-            yield pd.DataFrame({"a": nodes[linked], "b": nodes[labels[linked]]})
-            before = batch.tail(window)
-    return ordered.mapInPandas(run, "a long, b long")
-
-
-def count_links(members: DataFrame, cosine: float) -> DataFrame:
-    """For ``members`` (node, component, embedding, copies): the vectors within
-    reach of each node, itself included, from all blocks of its component."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = (members.join(sizes, "component")
-             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asked = dealt.select("*", others.alias("other")).select("component", "own", "other", F.lit(True).alias("asks"), "node", "embedding", "copies")
-    given = dealt.select("*", others.alias("from")).select("component", F.col("from").alias("own"), F.col("own").alias("other"), F.lit(False).alias("asks"), "node", "embedding", "copies")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, rest = ["component", "own", "other"], None
-        for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
-            rest = batch[last]
-            yield counted(batch[~last])
-        if rest is not None:
-            yield counted(rest)
-
-    def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"node": np.zeros(0, np.int64), "reached": np.zeros(0, np.int64)})]
-        for _, group in rows.groupby(["component", "own", "other"], sort=False):
-            asks = group["asks"].to_numpy()
-            unit = unit_rows(group["embedding"])
-            near = unit[asks] @ unit[~asks].T >= cosine
-            out.append(pd.DataFrame({"node": group["node"][asks], "reached": near @ group["copies"].to_numpy()[~asks]}))
-        return pd.concat(out)
-
-    return (asked.union(given).repartition("component", "own", "other").sortWithinPartitions("component", "own", "other")
-            .mapInPandas(run, "node long, reached long").groupBy("node").agg(F.sum("reached").alias("reached")))
-
-
-def vector_components(vectors: DataFrame, cosine: float = 0.93, passes: int = 12, window: int = 48) -> DataFrame:
+def packed_blocks(classes: DataFrame, block: int) -> DataFrame:
+    """One row for each block of about ``block`` vectors of a label."""
+    kind = classes.schema["label"].dataType.simpleString()
+    large = (classes.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+             .where("blocks > 1"))  # few, as each stands for more than a block of vectors
+    dealt = (classes.join(F.broadcast(large), "label", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod("node", "blocks").cast("int")))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"label": rows["label"][:1], "block": rows["block"][:1], "blocks": rows["blocks"][:1],
+                             "nodes": [rows["node"].to_numpy(np.int64).tobytes()],
+                             "copies": [rows["copies"].to_numpy(np.int64).tobytes()],
+                             "vectors": [np.array(rows["embedding"].tolist(), np.float32).tobytes()]})
+
+    return (dealt.select("label", "block", "blocks", "node", "copies", "embedding").groupBy("label", "block")
+            .applyInPandas(pack, f"label {kind}, block int, blocks int, nodes binary, copies binary, vectors binary"))
+
+
+def near_vectors(classes: DataFrame, size: int, cosine: float, block: int) -> DataFrame:
+    """For each pair of blocks and each vector with near ones in it: the node, a
+    node that links reach from it (or itself), and the number of near vectors."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block")
+        nodes, copies = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("nodes", "copies"))
+        unit = unit_rows(np.frombuffer(b"".join(rows["vectors"]), np.float32).reshape(-1, size))
+        within = rows["low"].iloc[0] == rows["high"].iloc[0]
+        end = len(rows["nodes"].iloc[0]) // 8
+        labels, reached = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+        for start in range(0, end, SLAB):
+            other = start if within else end
+            a, b = np.nonzero(unit[start:min(start + SLAB, end)] @ unit[other:].T >= cosine)
+            a, b = a + start, b + other
+            a, b = a[a < b], b[a < b]
+            if len(a):
+                np.add.at(reached, a, copies[b])
+                np.add.at(reached, b, copies[a])
+                labels = merge_labels(labels, a, b)
+        near = reached > 0
+        return pd.DataFrame({"a": nodes[near], "b": nodes[labels[near]], "reached": reached[near]})
+
+    pairs = (packed_blocks(classes, block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return (pairs.select("label", "low", "high", "block", "nodes", "copies", "vectors").groupBy("label", "low", "high")
+            .applyInPandas(compare, "a long, b long, reached long"))
+
+
+def vector_components(vectors: DataFrame, cosine: float = 0.93, passes: int | None = None,
+                      window: int | None = None, block: int = BLOCK) -> DataFrame:
     """``vectors`` has vec_id, embedding and label. Returns per row vec_id, n_links
     (other vectors of its label within ``cosine``), component_id (the smallest id
-    that links reach) and kept (whether it is that one)."""
+    that links reach) and kept (whether it is that one). As all pairs are compared,
+    ``passes`` and ``window`` have no effect; callers may still give them."""
     configure(vectors.sparkSession)
     e = F.col("embedding")
     sound = (F.col("label").isNotNull() & (F.size(e) > 0) & F.exists(e, lambda x: x != 0)
@@ -125,16 +104,13 @@ def vector_components(vectors: DataFrame, cosine: float = 0.93, passes: int = 12
                      .agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"),
                           F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
                      .withColumn("node", F.col("key.h1")), "vector-classes")
-    if size:
-        ordered = projected(classes, size, passes).repartitionByRange("round", "label", "code").sortWithinPartitions("round", "label", "code")
-        groups = link_components(window_links(ordered, window, cosine))
-    else:
-        groups = classes.select("node", F.col("node").alias("component"))
+    near = stored(near_vectors(classes, size, cosine, block), "near-vectors")
+    groups = link_components(near.where("a != b").select("a", "b"))
+    reached = near.groupBy(F.col("a").alias("node")).agg(F.sum("reached").alias("reached"))
     members = classes.join(groups, "node")
-    reached = count_links(members.select("node", "component", "embedding", "copies"), cosine)
     least = members.groupBy("component").agg(F.min("first").alias("component_id"))
     named = (classes.join(members.select("node", "component").join(least, "component"), "node", "left").join(reached, "node", "left")
-             .select("key", (F.coalesce("reached", "copies") - 1).alias("n_links"), F.coalesce("component_id", "first").alias("component_id")))
+             .select("key", (F.coalesce("reached", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first").alias("component_id")))
     found = (keyed.select("vec_id", "key.*").join(named.select("key.*", "n_links", "component_id"), ["h1", "h2"], "left")
              .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                      F.coalesce("component_id", "vec_id").alias("component_id")))

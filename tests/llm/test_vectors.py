@@ -22,3 +22,17 @@ def test_links_equal_all_pairs(spark):
     assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(len(rows))] == list(zip(near.sum(1) - 1, group))
     assert all((got[r[0]]["n_links"], got[r[0]]["component_id"], got[r[0]]["kept"]) == (0, r[0], True) for r in odd)
     assert vector_components(table.limit(0)).count() == 0
+
+
+def test_no_near_pair_is_missed_among_similar_vectors(spark):
+    """Isolated near pairs in one large label whose vectors all lean the same way."""
+    rng = np.random.default_rng(8)
+    vectors = (rng.standard_normal((6000, 64)) + 2).astype("f4")
+    vectors[3000:3300] = vectors[:300] + rng.standard_normal((300, 64)) * 0.5
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    near = (unit @ unit.T >= 0.97).sum(1) - 1
+    assert near.sum() >= 500
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    for options in ({}, {"block": 1000}):
+        got = {r["vec_id"]: r["n_links"] for r in vector_components(table, cosine=0.97, **options).collect()}
+        assert [got[i] for i in range(len(vectors))] == near.tolist()

@@ -104,6 +104,9 @@ def repeated_places(texts: DataFrame, hashes: Callable, size: int, later_only: b
             h, doc, at = (np.concatenate(x) for x in zip(*held))
             order = np.lexsort((at, doc, h))
             h, doc, at = h[order], doc[order], at[order]
+            # A repeated row brings the same places once more; they are no repeats of themselves.
+            other = np.r_[True, (h[1:] != h[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1])]
+            h, doc, at = h[other], doc[other], at[other]
             first = np.r_[True, h[1:] != h[:-1]]
             again = np.r_[~first[1:], False][first]
             rows = [(0, b"", planes(doc[~first]), planes(at[~first]), b"")]

@@ -59,6 +59,16 @@ def test_repeated_passages(docs, rows):
     assert Counter((r["doc_id"], bytes(r["kept"])) for r in got) == Counter((i, b" ".join(s)) for i, s in want)
 
 
+def test_repeated_rows_keep_their_words(spark):
+    """Rows with one id and text that meet in one task are one document, as anywhere else."""
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(1, text), (1, text), (2, f"start {text}"), (3, "short")]
+    for parts in (1, 4):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        got = Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in passage_dedup.without_repeated_passages(table, 20).collect())
+        assert got == Counter([(1, text), (1, text), (2, "start"), (3, "short")])
+
+
 def test_repeated_bytes(docs, rows):
     want = removed([(r[0], (r[1] or "").encode()) for r in rows], 100)
     got = suffix_dedup.without_repeated_bytes(docs, 100).collect()

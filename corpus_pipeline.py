@@ -28,10 +28,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.simhash_components(docs, shingle=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, or
+    any one if several rows share that id or no row of the group has an id."""
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_dedup.simhash_components(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=3, max_bits=2)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    kept = (rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+            .groupBy("component_id").agg(F.min(order).alias("least")).select("least.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,14 +6,17 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from kvitto.session import configure, new_folder
 from kvitto.sources.tables import materialize
 
-# Texts handed to Python at once; keeps a batch of long texts small.
-BATCH_ROWS = 500
+# Most texts, and about how many bytes of them, that are handed to Python at once.
+BATCH_ROWS, BATCH_BYTES = 500, 1 << 24
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,9 +29,15 @@ def in_batches(df: DataFrame) -> DataFrame:
     """``df`` in a session that hands texts to Python in small batches."""
     configure(df.sparkSession)
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df
 
 
+def most_input(spark: SparkSession) -> int:
+    """The most bytes of files that the session reads in one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A stable fold number of a document: crc32 of its id as text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
@@ -72,3 +81,31 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
         np.minimum.at(labels, high, low)
         while (labels != labels[labels]).any():
             labels = labels[labels]
+
+
+def quoted(column: str) -> Column:
+    """A column by its exact name, dots included."""
+    return F.col(f"`{column.replace('`', '``')}`")
+
+
+def with_texts_mapped(docs: DataFrame, function, results: str, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``columns`` of ``docs`` just as they are, then what ``function`` makes of the
+    texts: it takes a list of texts (null: empty) and gives one sequence of values
+    for each column of ``results`` (a DDL list). Columns of those names are replaced.
+
+    Other columns pass as Arrow data, so a null beside a large whole number
+    changes neither."""
+    made = StructType.fromDDL(results)
+    taken = {n.lower() for n in made.names}
+    names = [c for c in columns if c.lower() not in taken]
+    kinds = [to_arrow_type(f.dataType) for f in made]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = function([t or "" for t in batch.column(0).to_pylist()])
+                arrays = [pa.array(v, k) for v, k in zip(values, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *arrays], [*names, *made.names])
+
+    return (in_batches(docs).select(F.col("text").alias("_text"), *map(quoted, names))
+            .mapInArrow(run, StructType([*(docs.schema[c] for c in names), *made])))

@@ -7,18 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvitto.llm import chunked_bpe, decontamination, language_id, line_dedup, passage_dedup, simhash_dedup, suffix_dedup, toxicity, vector_dedup
+from kvitto.llm import (chunked_bpe, collocations, decontamination, language_id, line_dedup, passage_dedup, periodic_runs,
+                        simhash_dedup, suffix_dedup, token_files, toxicity, vector_dedup)
 from kvitto.llm.corpus import fold
+from kvitto.session import new_folder
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +81,24 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     """Every document without the bytes that earlier 100-byte strings repeat."""
     return suffix_dedup.without_repeated_bytes(table(spark, folder, "documents"), length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus written as token files, and each document's place and checksum as read from them."""
+    files = new_folder(spark, "tokens")
+    token_files.write_tokens(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), files, END_OF_DOCUMENT)
+    return token_files.token_checksums(token_files.read_tokens(spark, files))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"), min_count=30, top=2000)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text in ``docs``, and digests of the runs and of the text without them."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return periodic_runs.collapse_runs(docs, shortest=24).select(
+        "doc_id", "n_runs", "start", "length", "period", F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

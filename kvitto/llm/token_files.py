@@ -26,6 +26,7 @@ tokens count as those tokens; other columns are ignored.
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -39,15 +40,19 @@ from tokenizers import Tokenizer
 from kvitto.llm.corpus import in_batches
 from kvitto.sources.tables import materialize
 
-CACHED = 600_000
+# Pieces that a task remembers in each of two halves; the older half goes when the newer is full.
+CACHED = 500_000
 ROW_GROUP_BYTES, PAGE_ROWS = 16 << 20, 500
 LIST = "tokens.list.element"
 LAYOUT = {"parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.row.count.limit": str(PAGE_ROWS),
           "parquet.writer.version": "v2", "parquet.enable.dictionary": "false", f"parquet.enable.dictionary#{LIST}": "true"}
 
-# White space whose parts may belong together, beyond two characters or at the end.
+# Pairs of white space, and other white space than blanks and line ends.
+GAPS, OTHER_GAP = ("  ", " \n", "\n ", "\n\n", "\0"), re.compile(r"[^\S \n]")
+# White space whose parts may belong together: more than two characters, or two at the end.
 WIDE_GAP = re.compile(r"\s\s(?:\s|$)|\0")
-PLAIN = re.compile(r"( ?[A-Za-z]+)([.,;:!?]*)")
+LETTERS = "".join(chr(c) for c in range(65, 256) if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA))
+PLAIN = re.compile(f"( ?[{LETTERS}]+)([{re.escape(string.punctuation)}]*)")
 
 
 class ByteEncoder:
@@ -60,29 +65,35 @@ class ByteEncoder:
         self.special = re.compile("|".join(re.escape(a.content) for a in t.get_added_tokens_decoder().values()) or r"(?!)")
         pieces = ["ab,", " cd", "\n", "\n", "Ef", " g", "\t", " h.", "\n", " i"]
         self.split = t.normalizer is None and self.whole("".join(pieces)) == b"".join(map(self.whole, pieces))
-        self.letters = t.pre_tokenizer is not None and t.pre_tokenizer.pre_tokenize_str(" aZ")[0][0] == "ĠaZ"
+        # How the model spells the bytes of plain letters.
+        self.spelling = str.maketrans({c: t.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in f" {LETTERS}"}) if self.split else {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
 
     def piece(self, piece: str) -> bytes:
-        """A piece seen for the first time; plain words are known apart from the marks after them."""
-        plain = PLAIN.fullmatch(piece) if self.letters else None
+        """A piece not used lately; plain words are known apart from the marks after them."""
+        if (found := self.older.get(piece)) is not None:
+            self.known[piece] = found
+            return found
+        plain = PLAIN.fullmatch(piece) if self.spelling else None
         if plain is None:
             found = self.whole(piece)
         elif plain[2]:
             found = b"".join([self.known.get(p) or self.piece(p) for p in plain.groups()])
         else:
-            found = np.array([t.id for t in self.tokenizer.model.tokenize(piece.replace(" ", "Ġ"))], "<i4").tobytes()
+            found = np.array([t.id for t in self.tokenizer.model.tokenize(piece.translate(self.spelling))], "<i4").tobytes()
         self.known[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        if not self.split or WIDE_GAP.search(text) or self.special.search(text):
+        gaps = any(g in text for g in GAPS) or OTHER_GAP.search(text)
+        if not self.split or gaps and WIDE_GAP.search(text) or self.special.search(text):
             return self.whole(text)
         if len(self.known) > CACHED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         known, piece = self.known.get, self.piece
         return b"".join([known(p) or piece(p) for p in text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0") if p])
 

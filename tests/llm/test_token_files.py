@@ -20,9 +20,9 @@ def tokenizer():
 def test_pieces_join_to_the_whole(tokenizer):
     """Texts of all kinds of gaps and marks are encoded as the library does."""
     rng = random.Random(1)
-    parts = ["word", "Word", "it's", "12", "3.5", ",", ".", "...", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "é", "日本", "\x1c", "\0", " ", "<|endoftext|>", "<|"]
+    parts = ["word", "Word", "it's", "12", "3.5", ",", ".", "...", " ", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "é", "Œuvre", "ñandú***", "x²", "ª", "'s", "'", "_", "日本", "\x1c", "\0", " ", "<|endoftext|>", "<|"]
     library, encoder = Tokenizer.from_file(tokenizer), token_files.ByteEncoder(tokenizer)
-    assert encoder.split and encoder.letters
+    assert encoder.split and encoder.spelling
     for _ in range(4000):
         text = "".join(rng.choices(parts, k=rng.randrange(9)))
         assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)

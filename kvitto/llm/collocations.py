@@ -39,7 +39,7 @@ BREAK = b"."
 # A-Z to lower case, tabs to blanks, and all marks that end a piece to one.
 PIECES = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 46 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 # Text read at once, words held before a shard's automaton is passed on, and input bytes per range.
-SLICE, FLUSH, RANGE_BYTES = 1 << 20, 1 << 20, 1 << 24
+SLICE, FLUSH, RANGE_BYTES = 1 << 20, 1 << 19, 1 << 22
 FILTER_BITS, BITMAP = 27, 15
 PACKED = "range int, words binary, shared binary, length binary, labels binary, weights binary"
 COUNTED = "lang string, phrase string, size int, f long, code long"
@@ -68,13 +68,15 @@ def united(paths: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def pack(paths: np.ndarray, weights: np.ndarray, words: list[bytes]) -> tuple[bytes, ...]:
     """An automaton from sorted paths: for each, how many states it shares with the
     one before, its length, the labels of its new states, and its weight."""
-    used, local = np.unique(paths, return_inverse=True)
-    local = local.reshape(paths.shape).astype(np.int32)
+    local = np.zeros(len(words), np.int32)
+    local[paths] = 1
+    used = np.flatnonzero(local)
+    local[used] = np.arange(len(used))
     differs = np.ones((len(paths), paths.shape[1] + 1), bool)
     differs[1:, :-1] = paths[1:] != paths[:-1]
     shared, length = differs.argmax(1), (paths > 0).sum(1)
     step = np.arange(paths.shape[1])
-    labels = local[(step >= shared[:, None]) & (step < length[:, None])]
+    labels = local[paths[(step >= shared[:, None]) & (step < length[:, None])]]
     return (b"\n".join([words[i] for i in used.tolist()]), shared.astype(np.uint8).tobytes(), length.astype(np.uint8).tobytes(),
             planes(labels), planes(weights))
 
@@ -82,8 +84,8 @@ def pack(paths: np.ndarray, weights: np.ndarray, words: list[bytes]) -> tuple[by
 def unpack(part: pd.Series, numbers: Numbers, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The paths of a packed automaton, in the numbers that all automata of a range share, and their weights."""
     shared, length = (np.frombuffer(part[c], np.uint8)[:, None] for c in ("shared", "length"))
-    own = np.fromiter(map(numbers.__getitem__, part["words"].split(b"\n")), np.int64)
-    step, paths = np.arange(depth), np.zeros((len(shared), depth), np.int64)
+    own = np.fromiter(map(numbers.__getitem__, part["words"].split(b"\n")), np.int32)
+    step, paths = np.arange(depth), np.zeros((len(shared), depth), np.int32)
     paths[(step >= shared) & (step < length)] = own[unplaned([part["labels"]], np.int32)]
     last = np.maximum.accumulate(np.where(step >= shared, np.arange(len(shared))[:, None], 0), axis=0)
     return np.where(step < length, np.take_along_axis(paths, last, axis=0), 0), unplaned([part["weights"]], np.int64)
@@ -126,6 +128,36 @@ def shard_words(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[bytes],
         yield list(numbers), *(np.concatenate(x) for x in zip(*held))
 
 
+def shard_automata(batches: Iterator[pd.DataFrame], sizes: range, ranges: int, frequent: np.ndarray | None) -> Iterator[pd.DataFrame]:
+    """Packed automata of a shard's phrases, one for each range that its words reach."""
+    for words, langs, found in shard_words(batches):
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+        places = np.flatnonzero(found)
+        parts = []
+        for size in range(1, sizes[-1] + 1):  # places from which ``size`` words follow without a break
+            if size > 1:
+                places = places[found[places + size - 1] > 0]  # a shard ends with a break
+            if size > 1 and frequent is not None:
+                pairs = np.stack([langs[places], found[places + size - 2], found[places + size - 1]], 1)
+                bit = (path_code(hashes, pairs) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                places = places[frequent[bit >> 3] >> (bit & 7) & 1 > 0]
+            if size in sizes:
+                paths = np.zeros((len(places), sizes[-1] + 1), np.int32)
+                paths[:, 0] = langs[places]
+                for i in range(size):
+                    paths[:, i + 1] = found[places + i]
+                parts.append(paths)
+        paths = np.concatenate(parts)
+        if len(paths):
+            paths, weights = united(paths, np.ones(len(paths)))
+            own = (path_code(hashes, paths) % np.uint64(ranges)).astype(np.int64)
+            order = np.argsort(own, kind="stable")
+            limits = np.searchsorted(own[order], np.arange(ranges + 1))
+            rows = [(i, *pack(paths[at], weights[at], words)) for i in np.flatnonzero(np.diff(limits))
+                    for at in [order[limits[i]:limits[i + 1]]]]
+            yield pd.DataFrame(rows, columns=["range", "words", "shared", "length", "labels", "weights"])
+
+
 def count_phrases(texts: DataFrame, sizes: range, min_count: int, frequent: np.ndarray | None = None) -> DataFrame:
     """Phrases with a number of words in ``sizes`` that occur at least ``min_count`` times
     in a language: lang, phrase, size, f and code. With single words come rows of
@@ -133,35 +165,10 @@ def count_phrases(texts: DataFrame, sizes: range, min_count: int, frequent: np.n
     the pairs that longer phrases may hold."""
     spark, depth = texts.sparkSession, sizes[-1] + 1
     ranges = max(12, texts.rdd.getNumPartitions() * -(-most_input(spark) // RANGE_BYTES))
-    known = None if frequent is None else spark.sparkContext.broadcast(frequent)  # 16 MB, whatever the corpus
+    known = spark.sparkContext.broadcast(frequent)  # 16 MB, whatever the corpus
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for words, langs, found in shard_words(batches):
-            hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-            places = np.flatnonzero(found)
-            parts = []
-            for size in range(1, sizes[-1] + 1):  # places from which ``size`` words follow without a break
-                if size > 1:
-                    places = places[found[places + size - 1] > 0]  # a shard ends with a break
-                if size > 1 and known is not None:
-                    pairs = np.stack([langs[places], found[places + size - 2], found[places + size - 1]], 1)
-                    bit = (path_code(hashes, pairs) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                    places = places[known.value[bit >> 3] >> (bit & 7) & 1 > 0]
-                if size in sizes:
-                    paths = np.zeros((len(places), depth), np.int32)
-                    paths[:, 0] = langs[places]
-                    for i in range(size):
-                        paths[:, i + 1] = found[places + i]
-                    parts.append(paths)
-            paths = np.concatenate(parts)
-            if len(paths):
-                paths, weights = united(paths, np.ones(len(paths)))
-                own = (path_code(hashes, paths) % np.uint64(ranges)).astype(np.int64)
-                order = np.argsort(own, kind="stable")
-                limits = np.searchsorted(own[order], np.arange(ranges + 1))
-                rows = [(i, *pack(paths[at], weights[at], words)) for i in np.flatnonzero(np.diff(limits))
-                        for at in [order[limits[i]:limits[i + 1]]]]
-                yield pd.DataFrame(rows, columns=["range", "words", "shared", "length", "labels", "weights"])
+        return shard_automata(batches, sizes, ranges, known.value)
 
     def unite(parts: pd.DataFrame) -> pd.DataFrame:
         numbers = Numbers({BREAK: 0})

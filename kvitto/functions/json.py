@@ -15,12 +15,13 @@ BOOLEAN_TEXT = ("true", "false")
 def is_json_object(body: Column) -> Column:
     """True when the text is one valid JSON object and nothing else.
 
-    As the first of two list elements, a text with anything before or after its
-    object gives another number of elements or none.
+    The text stands as the first of two values in an object whose second key is a digest
+    of it. A text that closes that object itself can't know the key.
     """
-    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",1]")), "array<string>",
+    pair = F.from_json(F.concat(F.lit('{"":'), body, F.lit(',"'), F.md5(body), F.lit('":1}')), "map<string, string>",
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((F.size(pair) == 2) & F.ltrim(body, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+    whole = (F.size(pair) == 2) & F.map_contains_key(pair, F.md5(body))
+    return F.coalesce(whole & F.ltrim(body, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
 def json_text(raw: Column, key: str) -> Column:

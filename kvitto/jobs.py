@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from kvitto import schemas
 from kvitto.functions.dates import utc_instant
 from kvitto.operators.graph import connected_components
-from kvitto.plans import analyses, approx, bronze, history, models, profiles, quality, silver, transfer
-from kvitto.plans.incremental import refresh_receipt_items_incremental as _refresh_incremental
-from kvitto.plans.refresh import daily_refresh as _daily_refresh
-from kvitto.plans.refresh import restate_gold
+from kvitto.plans import analyses, approx, bronze, history, models, profiles, quality, refresh, silver, transfer
 from kvitto.plans.warehouse import Warehouse, open_warehouse, silver_columns
 from kvitto.session import configure, new_folder
-from kvitto.sources.landing import read_ndjson_lines
+from kvitto.sources.landing import read_feed, read_ndjson_lines
+from kvitto.sources.store import Store
 from kvitto.sources.tables import materialize
 
 AS_OF = "2021-02-20"
@@ -140,28 +138,45 @@ def brand_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.brand_link_repair(wh.items(), wh.bronze("brands"))
 
 
-def refresh_receipt_items_incremental(spark: SparkSession, data_dir: str,
-                                      cutoff: str = REFRESH_CUTOFF) -> DataFrame:
-    """Items built at a cutoff, then refreshed for later files only."""
-    wh = _wh(spark, data_dir)
-    out = _refresh_incremental(spark, {c: wh.staged(c) for c in ("receipts", "users")},
-                               utc_instant(cutoff), new_folder(spark, "incremental"))
-    return out.select(*schemas.SILVER_COLUMNS)
+def _feeds(spark: SparkSession, data_dir: str, names=COLLECTIONS) -> dict[str, DataFrame]:
+    return {c: read_feed(configure(spark), data_dir, c) for c in names}
+
+
+def _landed(feeds: dict[str, DataFrame], condition) -> dict[str, DataFrame]:
+    return {c: lines.where(condition) for c, lines in feeds.items()}
+
+
+def refresh_receipt_items_incremental(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Items published at a cutoff, then refreshed for later files only."""
+    store, feeds = Store(spark, new_folder(spark, "refresh")), _feeds(spark, data_dir, ("receipts", "users"))
+    refresh.apply_files(store, _landed(feeds, F.col("landed_at") <= utc_instant(cutoff)))
+    refresh.apply_files(store, feeds)
+    return silver_columns(refresh.items_table(store))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheduled refresh over a fresh state folder: every landed file is new."""
-    wh = _wh(spark, data_dir)
-    return _daily_refresh(spark, {c: wh.feed(c) for c in COLLECTIONS}, new_folder(spark, "refresh"))
+    """Scheduled refresh of a new store: every landed file is new."""
+    return refresh.daily_refresh(spark, _feeds(spark, data_dir), new_folder(spark, "refresh"))
 
 
 def gold_restatement_report(spark: SparkSession, data_dir: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Brand-month figures that files landed after a cutoff change, when applied
     to tables stored from the earlier files."""
-    wh, root = _wh(spark, data_dir), new_folder(spark, "gold")
-    feeds, at = {c: wh.feed(c) for c in ("receipts", "users")}, utc_instant(cutoff)
-    restate_gold(spark, {c: f.where(F.col("landed_at") <= at) for c, f in feeds.items()}, root)
-    return restate_gold(spark, {c: f.where(F.col("landed_at") > at) for c, f in feeds.items()}, root)
+    root, feeds = new_folder(spark, "gold"), _feeds(spark, data_dir, ("receipts", "users"))
+    refresh.restate_gold(spark, _landed(feeds, F.col("landed_at") <= utc_instant(cutoff)), root)
+    return refresh.restate_gold(spark, feeds, root)
+
+
+def publish_warehouse_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables published once per landing month, and what each version changed."""
+    root, feeds = new_folder(spark, "versions"), _feeds(spark, data_dir)
+    refresh.publish_months(Store(spark, root), feeds)
+    return refresh.version_changes(Store(spark, root))
+
+
+def brand_buyers_rolling_months(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
+    """Distinct buyers of every brand over rolling months, from one stored sketch per month and brand."""
+    return approx.brand_buyers_by_span(_wh(spark, data_dir).months(), months)
 
 
 # --- analyses ------------------------------------------------------------------

@@ -50,7 +50,7 @@ def _convert(field: schemas.Field, raw: Column) -> tuple[Column, Column]:
     if kind == "date":
         inner = wrapped_date(raw)
         value = _long_from_text(inner)
-        not_wrapper = ~raw.startswith("{")
+        not_wrapper = ~raw.startswith("{") | inner.isNull() & ~raw.contains('"$date":')
         bad = raw.isNotNull() & (not_wrapper | (inner.isNotNull() & value.isNull()))
         return value, bad
     if kind == "boolean":

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvitto.operators.joins import join_lookup
+from kvitto.plans.silver import SKETCH_SIZE
 
 EXACT_BELOW = 200
 
@@ -25,6 +26,17 @@ def approx_distinct_users_by_brand(items: DataFrame, rsd: float = 0.01) -> DataF
         "brand_code", F.coalesce("exact", "est").cast("bigint").alias("approx_buyers"))
 
 
+def brand_buyers_by_span(sketches: DataFrame, months: int = 6) -> DataFrame:
+    """Distinct buyers of each brand in every span of ``months`` calendar months that ends
+    in a month with purchases, from the stored monthly figures."""
+    dated = sketches.where("purchase_month IS NOT NULL AND brand_code IS NOT NULL AND theta_sketch_estimate(buyers) > 0")
+    ends = F.broadcast(dated.select(F.col("purchase_month").alias("end_month")).distinct())  # one row per month
+    spans = F.sequence("purchase_month", F.add_months("purchase_month", months - 1), F.expr("INTERVAL 1 MONTH"))
+    return (dated.withColumn("end_month", F.explode(spans)).join(ends, "end_month", "left_semi")
+            .groupBy("end_month", "brand_code")
+            .agg(F.theta_sketch_estimate(F.theta_union_agg("buyers", SKETCH_SIZE)).alias("approx_buyers")))
+
+
 def approx_brand_receipt_counts(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Brand codes on at least ``share`` of all receipts, with receipt counts.
 

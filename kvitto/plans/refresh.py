@@ -1,151 +1,179 @@
-"""Scheduled refresh: apply only newly landed files to the three bronze
-tables, then refresh the silver items, with every step restartable.
-
-State lives in a folder of versioned tables. A version becomes visible only
-once its write completed, so an interrupted run leaves the last good
-versions in place. Bronze versions are numbered; the items version names the
-bronze versions it was built from, so a run that stopped between bronze and
-items finishes the items refresh next time. Re-applying a file is harmless
-because bronze merges by apply order.
+"""Refresh of the stored tables: apply newly landed files, bring everything that
+follows from them up to date, and publish all of it as one version.
+
+Only files not applied before are parsed. Of the bronze tables, only rows
+with ids in those files are compared; items are rewritten only in the folders,
+one per purchase month and bucket of receipt ids, that hold items of a changed
+receipt or of a changed user's receipts; monthly figures only for the months of
+those folders. A run that stops before its version is published leaves the last
+version as it was, and the next run applies the same files.
+
+| Table | One row per |
+| --- | --- |
+| ``bronze.receipts``, ``bronze.users``, ``bronze.brands`` | document id, with the line that supplied it |
+| ``silver.receipt_items`` | line of a receipt |
+| ``gold.brand_month`` | purchase month and brand code: receipts, lines, spend, units and a sketch of the buyers |
+| ``landing.files`` | applied file, loaded or rejected |
 """
 
 from __future__ import annotations
 
+import copy
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kvitto import schemas
-from kvitto.operators.documents import conform_lines
-from kvitto.operators.joins import join_lookup
+from kvitto.operators.documents import apply_order, conform_lines
+from kvitto.operators.partitioning import spread_small_input
 from kvitto.plans import bronze as bronze_plans
-from kvitto.plans.incremental import affected_receipts, apply_files, changed_ids, refresh_items
-from kvitto.plans.silver import build_receipt_items, gold_brand_month, with_purchase_month
-from kvitto.sources.tables import committed_children, materialize
+from kvitto.plans.silver import brand_month_figures, build_receipt_items, with_purchase_month
+from kvitto.session import configure
+from kvitto.sources.store import Store, working_tables
 
+LANDED_DDL = "src_file string, line_no bigint, landed_at timestamp, body string"
 COLLECTIONS = ("receipts", "users", "brands")
-STATUS_DDL = ("collection string, src_file string, landed_at timestamp, status string, "
-              "lines bigint, documents bigint, reason string")
-
-
-def _bronze_ddl_with_lineage(collection: str) -> str:
-    return schemas.bronze_ddl(collection) + ", _landed_at timestamp, _src_file string, _line_no bigint"
-
-
-class RefreshState:
-    """Versioned tables under one state folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def versions(self, table: str) -> list[str]:
-        return committed_children(self.spark, f"{self.root}/{table}")
-
-    def bronze_version(self, c: str) -> int:
-        v = self.versions(f"bronze_{c}")
-        return int(v[-1][1:]) if v else 0
-
-    def bronze(self, c: str, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], StructType.fromDDL(_bronze_ddl_with_lineage(c)))
-        return self.spark.read.parquet(f"{self.root}/bronze_{c}/v{version:06d}")
-
-    def table(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}/{version}")
-
-    def ledger(self) -> DataFrame:
-        runs = self.versions("ledger")
-        if not runs:
-            return self.spark.createDataFrame([], StructType.fromDDL(STATUS_DDL))
-        ledger = self.spark.read.parquet(*[f"{self.root}/ledger/{r}" for r in runs])
-        # A file re-applied after an interrupted run is recorded twice, alike.
-        return ledger.dropDuplicates(["collection", "src_file"])
-
-    def items_version(self) -> tuple[int, int] | None:
-        v = self.versions("items")
-        if not v:
-            return None
-        r, u = v[-1].split("_")
-        return int(r[1:]), int(u[1:])
+BRONZE = {c: f"bronze.{c}" for c in COLLECTIONS}
+ITEMS, GOLD, FILES = "silver.receipt_items", "gold.brand_month", "landing.files"
+CELL = ["purchase_month", "bucket"]
+# Bronze columns that items are built from; other changes leave the items as they are.
+SOURCES = {"receipts": ["rewardsReceiptStatus", "purchaseDate", "finishedDate", "createDate", "userId", "rewardsReceiptItemList"],
+           "users": ["active", "createdDate"], "brands": []}
+# Receipts whose items share a bucket, by which the number of buckets of a new store is chosen.
+BUCKET_RECEIPTS = 2_000_000
+
+
+def bronze_table(store: Store, collection: str, version: int | dict | None = None) -> DataFrame:
+    """The published columns of a bronze table."""
+    return bronze_plans.bronze_view(store.table(BRONZE[collection], version), collection)
+
+
+def items_table(store: Store, version: int | dict | None = None) -> DataFrame:
+    """Items with their purchase month, which prunes folders."""
+    return store.table(ITEMS, version).select(*schemas.SILVER_COLUMNS, "purchase_month")
+
+
+def _differs(before: str, after: str, columns: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [~F.col(f"{before}.{c}").eqNullSafe(F.col(f"{after}.{c}")) for c in columns], F.lit(False))
+
+
+def _load(store: Store, record: dict, collection: str, staged: DataFrame) -> DataFrame:
+    """Apply staged lines to a bronze table; returns the ids of rows from which other items follow now."""
+    columns, name = schemas.bronze_columns(collection), BRONZE[collection]
+    ordered = lambda rows: rows.withColumn("_order", F.struct(*apply_order(collection)))
+    rows, stored = ordered(bronze_plans.survivors(staged, collection)), [*columns, *schemas.LINEAGE]
+    if name not in record["tables"]:
+        return store.change(record, name, rows.select(*stored, F.lit(True).alias("_changed")), "id").select("id")
+    ids = staged.select("id").distinct()  # only rows with these ids are compared
+    old = ordered(store.table(name, record).join(ids, "id", "left_semi")).alias("old")
+    both = rows.alias("new").join(old, F.col("new.id") == F.col("old.id"), "left")
+    fresh = F.col("old.id").isNull()
+    later = both.where(fresh | (F.col("new._order") > F.col("old._order")))
+    changes = later.select(*(F.col(f"new.{c}") for c in stored), (fresh | _differs("old", "new", SOURCES[collection])).alias("_changed"))
+    return store.change(record, name, changes, "id").where("_changed").select("id")
+
+
+def _celled(items: DataFrame, buckets: int) -> DataFrame:
+    return with_purchase_month(items).withColumn("bucket", F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).cast("int"))
+
+
+def _cell(folder: str) -> str:
+    return folder.rsplit("/", 1)[0]
+
+
+def _month(folder: str) -> str:
+    return folder.split("/", 1)[0]
+
+
+def _refresh_items(store: Store, record: dict, changed: dict[str, DataFrame], keep) -> set[str] | None:
+    """Bring the items up to the bronze tables of ``record``. Returns the months whose
+    items were rewritten, as folder names, or None if all were."""
+    receipts, users = bronze_table(store, "receipts", record), bronze_table(store, "users", record)
+    if ITEMS not in record["tables"]:
+        record.setdefault("buckets", 1 + receipts.count() // BUCKET_RECEIPTS)
+        store.replace(record, ITEMS, _celled(build_receipt_items(receipts, users), record["buckets"]), CELL)
+        return None
+    theirs = receipts.select("id", "userId").join(changed["users"].withColumnRenamed("id", "userId"), "userId", "left_semi")
+    affected = keep(changed["receipts"].union(theirs.select("id")).distinct(), "affected")
+    rebuilt = keep(_celled(build_receipt_items(receipts.join(affected, "id", "left_semi"), users), record["buckets"]), "rebuilt")
+    by_receipt = affected.withColumnRenamed("id", "receipt_id")
+    # Few rows: one for each month and bucket.
+    places = store.table(ITEMS, record).select("receipt_id", *CELL).join(by_receipt, "receipt_id", "left_semi")
+    cells = {(str(r[0]) if r[0] else "__HIVE_DEFAULT_PARTITION__", r[1]) for r in places.select(*CELL).union(rebuilt.select(*CELL)).distinct().collect()}
+    touched = {f"purchase_month={month}/bucket={bucket}" for month, bucket in cells}
+    folders = store.folders(record, ITEMS)
+    if not touched:
+        return set()
+    kept = store.part(record, ITEMS, [f for f in folders if _cell(f) in touched]).join(by_receipt, "receipt_id", "left_anti")
+    store.replace(record, ITEMS, kept.unionByName(rebuilt), CELL, [f for f in folders if _cell(f) not in touched])
+    return {_month(c) for c in touched}
+
+
+def _refresh_months(store: Store, record: dict, months: set[str] | None) -> None:
+    """Compute the monthly figures anew for the months whose items changed."""
+    items = store.part(record, ITEMS, [f for f in store.folders(record, ITEMS) if months is None or _month(f) in months])
+    same = [f for f in store.folders(record, GOLD) if _month(f) not in (months or ())]
+    store.replace(record, GOLD, brand_month_figures(items), ["purchase_month"], same)
+
+
+def apply_files(store: Store, feeds: dict[str, DataFrame], **notes) -> int:
+    """Apply the files in ``feeds`` (landed lines of each collection) that were not
+    applied before, and publish the next version with ``notes`` in its record; ``buckets``
+    given with the first one sets the number of buckets.
+    Returns the last version; without new files and notes it stays as it was."""
+    spark = configure(store.spark)
+    before = store.record()
+    record = {**copy.deepcopy(before), **notes}
+    nothing = spark.createDataFrame([], LANDED_DDL)
+
+    with working_tables(spark) as keep:
+        def load(collection: str) -> tuple[DataFrame | None, DataFrame]:
+            """The staged lines, and the ids whose items change."""
+            lines = feeds.get(collection, nothing)
+            if FILES in record["tables"]:
+                done = store.table(FILES, record).where(F.col("collection") == collection).select("src_file")
+                lines = lines.join(done, "src_file", "left_anti")
+            if BRONZE[collection] in record["tables"] and (collection not in feeds or lines.isEmpty()):
+                return None, nothing.select(F.col("body").alias("id"))
+            staged = keep(conform_lines(spread_small_input(lines), collection), "staged")
+            return staged, _load(store, record, collection, staged)
+
+        with ThreadPoolExecutor(len(COLLECTIONS)) as pool:  # the collections don't depend on each other
+            loaded = dict(zip(COLLECTIONS, pool.map(load, COLLECTIONS)))
+        files = [bronze_plans.file_status(staged, c) for c, (staged, _) in loaded.items() if staged is not None]
+        if files:
+            store.append(record, FILES, reduce(DataFrame.union, files))
+        if loaded["receipts"][0] is not None or loaded["users"][0] is not None:
+            months = _refresh_items(store, record, {c: ids for c, (_, ids) in loaded.items()}, keep)
+            if months is None or months:
+                _refresh_months(store, record, months)
+    return before["version"] if record == before else store.publish(record)
 
 
 def daily_refresh(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
-    """Apply files not yet applied, refresh items, report table sizes."""
-    state = RefreshState(spark, root)
-    applied = state.ledger().select("collection", "src_file")
-    for c in feeds:
-        done = applied.where(F.col("collection") == c).select("src_file")
-        new_lines = join_lookup(feeds[c], done, "src_file", "left_anti")
-        conformed = conform_lines(new_lines, c)
-        staged = materialize(conformed, f"{root}/staging/{c}-{state.bronze_version(c) + 1:06d}")
-        if staged.limit(1).count() == 0:
-            continue
-        current = state.bronze_version(c)
-        nxt = current + 1
-        materialize(apply_files(state.bronze(c, current), staged, c), f"{root}/bronze_{c}/v{nxt:06d}")
-        status = bronze_plans.file_status(staged, c)
-        materialize(status, f"{root}/ledger/run-{c}-{nxt:06d}")
-    _refresh_items(state)
-    return _report(state)
-
-
-def _refresh_items(state: RefreshState) -> None:
-    rv, uv = state.bronze_version("receipts"), state.bronze_version("users")
-    built = state.items_version()
-    if built == (rv, uv):
-        return
-    receipts = bronze_plans.bronze_view(state.bronze("receipts", rv), "receipts")
-    users = bronze_plans.bronze_view(state.bronze("users", uv), "users")
-    target = f"{state.root}/items/r{rv:06d}_u{uv:06d}"
-    if built is None:
-        materialize(build_receipt_items(receipts, users), target)
-        return
-    brv, buv = built
-    items = state.spark.read.parquet(f"{state.root}/items/r{brv:06d}_u{buv:06d}")
-    before_r = bronze_plans.bronze_view(state.bronze("receipts", brv), "receipts")
-    before_u = bronze_plans.bronze_view(state.bronze("users", buv), "users")
-    affected = materialize(
-        affected_receipts(receipts, changed_ids(before_r, receipts, "receipts"),
-                          changed_ids(before_u, users, "users")),
-        f"{state.root}/affected/r{rv:06d}_u{uv:06d}")
-    materialize(refresh_items(items, receipts, users, affected), target)
-
-
-def refresh_gold(state: RefreshState) -> str | None:
-    """Bring the stored brand-month figures up to the items; returns their version.
-
-    After one step of the items, only groups that hold an affected receipt,
-    before or after the step, are computed anew. Otherwise all are."""
-    items, gold = state.versions("items"), state.versions("gold")
-    if not items or gold[-1:] == items[-1:]:
-        return gold[-1] if gold else None
-    after = state.table("items", items[-1])
-    figures = gold_brand_month(after)
-    if gold and gold[-1:] == items[-2:-1]:
-        affected = state.table("affected", items[-1]).select(F.col("id").alias("receipt_id"))
-        rows = [state.table("items", v).select("receipt_id", "purchase_date", "brand_code") for v in items[-2:]]
-        touched = with_purchase_month(join_lookup(rows[0].union(rows[1]), affected, "receipt_id", "left_semi")).select(
-            F.col("purchase_month").alias("_month"), F.col("brand_code").alias("_code")).distinct()
-        touched = materialize(touched, f"{state.root}/touched/{items[-1]}")
-        same = F.col("purchase_month").eqNullSafe(F.col("_month")) & F.col("brand_code").eqNullSafe(F.col("_code"))
-        fresh = gold_brand_month(with_purchase_month(after).join(touched, same, "left_semi"))
-        figures = state.table("gold", gold[-1]).join(touched, same, "left_anti").unionByName(fresh)
-    materialize(figures, f"{state.root}/gold/{items[-1]}")
-    return items[-1]
-
-
-def restate_gold(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
-    """Apply newly landed files to the tables stored under ``root`` and return
-    the published brand-month figures that this changed."""
-    state = RefreshState(spark, root)
-    old = refresh_gold(state)
-    daily_refresh(spark, feeds, root)
-    new = refresh_gold(state)
-    runs = [state.table("gold", v).withColumn("_run", F.lit(i)) for i, v in enumerate((old, new)) if v]
-    if not runs:
-        raise ValueError("no receipt or user file has been applied yet")
+    """Apply files not yet applied to the tables under ``root``, and report their sizes."""
+    store = Store(spark, root)
+    record = store.record(apply_files(store, feeds))
+    files = store.table(FILES, record).groupBy(F.col("collection").alias("table_name")).agg(
+        F.count(F.when(F.col("status") == "loaded", True)).alias("files_loaded"),
+        F.count(F.when(F.col("status") == "rejected", True)).alias("files_rejected"))
+    tables = {c: BRONZE[c] for c in COLLECTIONS if BRONZE[c] in record["tables"]} | {"receipt_items": ITEMS}
+    sizes = [store.table(name, record).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(label).alias("table_name"), "rows")
+             for label, name in tables.items()]
+    return reduce(DataFrame.unionByName, sizes).join(files, "table_name", "left").select(
+        "table_name", "rows", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files_loaded", "files_rejected")))
+
+
+def restated_figures(store: Store, before: int, after: int) -> DataFrame:
+    """Published brand-month figures that differ between two versions (0: nothing was published).
+    Only months with other files are read."""
+    records = [store.record(before) if before else {"version": 0, "tables": {}}, store.record(after)]
+    folders = [set(store.folders(r, GOLD)) for r in records]
+    runs = [store.part(records[1], GOLD, sorted(own - other)).withColumn("_run", F.lit(i))
+            for i, (own, other) in enumerate((folders, folders[::-1]))]
     figures = F.struct("receipts", "item_lines", "total_spend", "total_quantity")
     both = reduce(DataFrame.unionByName, runs).groupBy("purchase_month", "brand_code").agg(
         F.max(F.when(F.col("_run") == 0, figures)).alias("before"), F.max(F.when(F.col("_run") == 1, figures)).alias("after"))
@@ -156,25 +184,58 @@ def restate_gold(spark: SparkSession, feeds: dict[str, DataFrame], root: str) ->
         F.col("before.total_spend").alias("spend_before"), F.col("after.total_spend").alias("spend_after"))
 
 
-def current_items(state: RefreshState) -> DataFrame:
-    rv, uv = state.items_version()
-    return state.spark.read.parquet(f"{state.root}/items/r{rv:06d}_u{uv:06d}")
-
-
-def _report(state: RefreshState) -> DataFrame:
-    ledger = state.ledger()
-    files = ledger.groupBy(F.col("collection").alias("table_name")).agg(
-        F.count(F.when(F.col("status") == "loaded", True)).cast("bigint").alias("files_loaded"),
-        F.count(F.when(F.col("status") == "rejected", True)).cast("bigint").alias("files_rejected"))
-    sizes = [state.bronze(c, state.bronze_version(c)).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(c).alias("table_name"), F.col("rows").cast("bigint")) for c in COLLECTIONS]
-    sized = reduce(DataFrame.unionByName, sizes)
-    out = sized.join(files, "table_name", "left").select(
-        "table_name", "rows", F.coalesce("files_loaded", F.lit(0)).cast("bigint").alias("files_loaded"),
-        F.coalesce("files_rejected", F.lit(0)).cast("bigint").alias("files_rejected"))
-    if state.items_version() is None:
-        return out
-    items = current_items(state).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-        F.lit("receipt_items").alias("table_name"), "rows",
-        F.lit(0).cast("bigint").alias("files_loaded"), F.lit(0).cast("bigint").alias("files_rejected"))
-    return out.unionByName(items)
+def restate_gold(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
+    """Apply newly landed files to the tables stored under ``root`` and return
+    the published brand-month figures that this changed."""
+    store = Store(spark, root)
+    before = store.record()["version"]
+    return restated_figures(store, before, apply_files(store, feeds))
+
+
+def _comparable(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keys and content of rows; item lists compare by value, generated item ids not at all."""
+    content = [F.to_json(F.parse_json(c)).alias(c) if c == "rewardsReceiptItemList" else F.col(c)
+               for c in rows.columns if c not in (*key, "receipt_item_id")]
+    return rows.select(*key, F.struct(*content).alias("content"))
+
+
+def table_changes(store: Store, name: str, before: int, after: int) -> DataFrame:
+    """One row: how many rows a bronze table or the items have in version ``after``, and how
+    many were added, changed and removed since ``before`` (0: since nothing). Rows in
+    files that both versions hold are the same and are not read."""
+    records = [store.record(v) if v else {"version": 0, "tables": {}} for v in (before, after)]
+    key = ["receipt_id", "item_position"] if name == ITEMS else ["id"]
+    columns = schemas.SILVER_COLUMNS if name == ITEMS else schemas.bronze_columns(name.split(".")[1])
+    folders = [set(store.folders(r, name)) for r in records]
+    if name == ITEMS:
+        sides = [store.part(records[1], name, sorted(own - other)) for own, other in (folders, folders[::-1])]
+    else:
+        lines = store.part(records[1], name, sorted(folders[0] ^ folders[1])).select("id").distinct()
+        sides = [store.table(name, r).join(lines, "id", "left_semi") if name in r["tables"] else store.part(records[1], name, []) for r in records]
+    old, new = (_comparable(s.select(*columns), key) for s in sides)
+    both = new.withColumnRenamed("content", "now").join(old.withColumnRenamed("content", "was"), key, "full")
+    gone, fresh = F.col("now").isNull(), F.col("was").isNull()
+    return both.agg(F.lit(store.table(name, records[1]).count()).alias("rows"), F.count_if(fresh).alias("added"),
+                    F.count_if(~gone & ~fresh & ~F.col("now").eqNullSafe(F.col("was"))).alias("changed"), F.count_if(gone).alias("removed"))
+
+
+def publish_months(store: Store, feeds: dict[str, DataFrame]) -> None:
+    """Publish one version for each UTC month in which files landed, from all files landed by its end."""
+    month = F.trunc("landed_at", "month")
+    landed = reduce(DataFrame.union, [lines.select(month.alias("month")) for lines in feeds.values()]).distinct()
+    for (last,) in sorted(landed.collect()):  # one row per month
+        apply_files(store, {c: lines.where(month == F.lit(last)) for c, lines in feeds.items()}, landing_month=str(last))
+
+
+def version_changes(store: Store) -> DataFrame:
+    """What every version published for a landing month changed in the bronze tables and the
+    items: version_month, table_name, rows, added, changed and removed."""
+    versions = store.versions()
+    pairs = [(name, before, after) for before, after in zip([0, *versions], versions) for name in (*BRONZE.values(), ITEMS)]
+
+    def changes(name: str, before: int, after: int) -> tuple:
+        return date.fromisoformat(store.record(after)["landing_month"]), name, *table_changes(store, name, before, after).first()
+
+    with ThreadPoolExecutor(8) as pool:  # each gives one row
+        rows = list(pool.map(changes, *zip(*pairs)))
+    return store.spark.createDataFrame(rows, "version_month date, table_name string, rows long, added long, changed long, removed long")

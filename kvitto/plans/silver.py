@@ -10,6 +10,8 @@ from kvitto.functions.dates import epoch_ms_to_date, month_start, months_before
 from kvitto.operators.items import explode_items, typed_item_fields
 from kvitto.operators.joins import join_lookup
 
+# Binary logarithm of the most buyers that a stored sketch holds one by one.
+SKETCH_SIZE = 14
 ITEM_KEYS = [key for key, _, _ in schemas.ITEM_FIELDS]
 
 
@@ -82,6 +84,17 @@ def gold_brand_month(items: DataFrame) -> DataFrame:
     )
 
 
+def brand_month_figures(items: DataFrame) -> DataFrame:
+    """``gold_brand_month`` with ``buyers``, a sketch of the distinct users.
+
+    Sketches of several months unite to one of all their buyers. They are exact up to
+    ``2 ** SKETCH_SIZE`` buyers and beyond that within about 1%."""
+    sketches = with_purchase_month(items).groupBy("purchase_month", "brand_code").agg(
+        F.theta_sketch_agg("user_id", SKETCH_SIZE).alias("_buyers")).withColumnsRenamed({"purchase_month": "_month", "brand_code": "_code"})
+    same = F.col("purchase_month").eqNullSafe(F.col("_month")) & F.col("brand_code").eqNullSafe(F.col("_code"))
+    return gold_brand_month(items).join(sketches, same).drop("_month", "_code").withColumnRenamed("_buyers", "buyers")
+
+
 def unique_cpg_brands(brands: DataFrame) -> DataFrame:
     """Brands whose cpg id is carried by exactly one brand."""
     return (brands.where(F.col("cpgId").isNotNull()).groupBy("cpgId")

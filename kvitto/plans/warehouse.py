@@ -1,44 +1,91 @@
-"""The layered tables of one landing dataset, written once per session.
+"""The layered tables of one folder of landed feeds.
 
-Staged lines (typed, labelled), file statuses, bronze tables and silver
-items are stored as Parquet under the shared folder and read back, so every
-job downstream starts from stored files rather than re-parsing JSON, and a
-lost executor only recomputes from the last stored layer.
+Bronze tables, items, monthly figures and the outcome of every file are kept in a
+store under the shared folder, which outlives the session: a later session opens
+them as they are, and when files have landed since, only those are parsed.
+Staged lines and receipt versions, which only reports on the feeds
+need, are stored for the session.
+
+Landed files never change. Where the files behind a feed were replaced instead of
+added to, all tables are built anew in a store of their own.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kvitto import schemas
 from kvitto.operators.documents import conform_lines
 from kvitto.operators.partitioning import spread_small_input
-from kvitto.plans import bronze as bronze_plans
-from kvitto.plans.silver import build_receipt_items, with_purchase_month
-from kvitto.session import configure, new_folder
-from kvitto.sources.landing import read_feed
+from kvitto.plans import refresh
+from kvitto.plans.history import version_lines
+from kvitto.session import configure, new_folder, shared_folder
+from kvitto.sources.landing import read_feed, stored_files
+from kvitto.sources.store import Store
 from kvitto.sources.tables import materialize
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 _OPEN: dict[tuple[str, str], "Warehouse"] = {}
+# Part of the store's path; another layout of its tables takes another name.
+LAYOUT = "tables-1"
+
+
+def _mark(files: list[tuple[int, str, int]], until: int | None = None) -> list:
+    """The time of the last file and a digest of all up to it, or up to ``until``."""
+    files = [f for f in files if until is None or f[0] <= until]
+    return [until if until is not None else max((f[0] for f in files), default=0), hashlib.sha256(repr(files).encode()).hexdigest()]
 
 
 class Warehouse:
-    """Lazily built, stored layers over the landed feeds in ``data_dir``."""
+    """Tables over the landed feeds in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
-        self.spark = configure(spark)
-        self.data_dir = data_dir
-        self.root = root or new_folder(spark, "warehouse")
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = configure(spark), data_dir
+        self.home = f"{shared_folder(spark)}/{LAYOUT}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+        self.store: Store | None = None
+        self._marks: dict[str, list] = {}
         self._tables: dict[str, DataFrame] = {}
 
-    def _stored(self, name: str, build, partition_by=()) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = materialize(build(), f"{self.root}/{name}", partition_by)
-        return self._tables[name]
+    def refresh(self) -> Store:
+        """Apply files that landed since the tables were published."""
+        with _LOCK:
+            files = {c: stored_files(self.spark, self.data_dir, c) for c in refresh.COLLECTIONS}
+            marks = {c: _mark(f) for c, f in files.items()}
+            if self.store is None or marks != self._marks:
+                generation, store = 0, None
+                while store is None or not self._follows(store, files):
+                    generation, store = generation + 1, Store(self.spark, f"{self.home}/{generation}")
+                if store.record().get("landed") != marks:
+                    try:
+                        refresh.apply_files(store, {c: self.feed(c) for c in files}, landed=marks)
+                    except FileExistsError:  # another session has just applied them
+                        return self.refresh()
+                self.store, self._marks, self._tables = store, marks, {}
+            return self.store
+
+    @staticmethod
+    def _follows(store: Store, files: dict[str, list]) -> bool:
+        """Whether ``files`` still hold what the store was built from."""
+        landed = store.record().get("landed", {})
+        return all(_mark(files[c], until) == [until, digest] for c, (until, digest) in landed.items())
+
+    def _stored(self, name: str, build) -> DataFrame:
+        with _LOCK:
+            if name not in self._tables:
+                self._tables[name] = materialize(build(), new_folder(self.spark, name))
+            return self._tables[name]
+
+    def _open(self, name: str, read) -> DataFrame:
+        with _LOCK:
+            store = self.refresh()
+            if name not in self._tables:
+                self._tables[name] = read(store)
+            return self._tables[name]
 
     def feed(self, collection: str) -> DataFrame:
         return read_feed(self.spark, self.data_dir, collection)
@@ -49,45 +96,36 @@ class Warehouse:
                             lambda: conform_lines(spread_small_input(self.feed(collection)), collection))
 
     def rejected(self, collection: str) -> DataFrame:
-        return self._stored(f"rejected_{collection}",
-                            lambda: bronze_plans.rejected_files(self.staged(collection)))
+        return self.file_status(collection).where("status = 'rejected'").select("src_file")
 
     def file_status(self, collection: str) -> DataFrame:
-        return self._stored(f"status_{collection}",
-                            lambda: bronze_plans.file_status(self.staged(collection), collection))
-
-    def bronze_stored(self, collection: str) -> DataFrame:
-        """Bronze rows with the lineage of the line that wrote each."""
-        return self._stored(f"bronze_{collection}", lambda: bronze_plans.survivors(
-            self.staged(collection), collection, self.rejected(collection)))
+        return self._open(refresh.FILES, lambda s: s.table(refresh.FILES)).where(F.col("collection") == collection)
 
     def bronze(self, collection: str) -> DataFrame:
-        return bronze_plans.bronze_view(self.bronze_stored(collection), collection)
+        return self._open(refresh.BRONZE[collection], lambda s: refresh.bronze_table(s, collection))
 
     def versions(self) -> DataFrame:
         """Receipt lines that are JSON objects with a text id: id, modifyDate,
         status and landing position, whatever their file's outcome."""
-        from kvitto.plans.history import version_lines
-        return self._stored("receipt_versions",
-                            lambda: version_lines(spread_small_input(self.feed("receipts"))))
+        return self._stored("receipt_versions", lambda: version_lines(spread_small_input(self.feed("receipts"))))
 
     def items(self) -> DataFrame:
-        """Silver items, stored by purchase month for month pruning."""
-        return self._stored(
-            "receipt_items",
-            lambda: with_purchase_month(build_receipt_items(self.bronze("receipts"), self.bronze("users"))),
-            partition_by=("purchase_month",))
+        """Items with their purchase month, by which they are stored."""
+        return self._open(refresh.ITEMS, refresh.items_table)
+
+    def months(self) -> DataFrame:
+        """Figures and buyer sketches per purchase month and brand code."""
+        return self._open(refresh.GOLD, lambda s: s.table(refresh.GOLD))
 
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The session's warehouse for ``data_dir``, built on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The session's warehouse for ``data_dir``, brought up to the files that have landed."""
+    path = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = (spark.sparkContext.applicationId, path)
     with _LOCK:
-        wh = _OPEN.get(key)
-        if wh is None:
-            wh = Warehouse(spark, data_dir)
-            _OPEN[key] = wh
-        return wh
+        if key not in _OPEN:
+            _OPEN[key] = Warehouse(spark, path)
+        return _OPEN[key]
 
 
 def silver_columns(items: DataFrame) -> DataFrame:

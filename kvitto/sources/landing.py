@@ -5,6 +5,8 @@ Columns ``src_file, line_no, landed_at, body``; a file is the natural batch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,22 @@ def read_feed(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
     return spark.read.parquet(feed_path(data_dir, collection)).select(*schemas.LANDED_COLUMNS)
 
 
+def stored_files(spark: SparkSession, data_dir: str, collection: str) -> list[tuple[int, str, int]]:
+    """(modification time, path, length) of the files that hold a feed's lines, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(feed_path(data_dir, collection))
+    fs, folders, found = path.getFileSystem(spark._jsc.hadoopConfiguration()), [path], []
+    while folders:
+        # One text for a whole folder, as it may hold very many files.
+        listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(folders.pop()))
+        for name, is_folder, rest in re.findall(r"FileStatus\{path=(.*?); isDirectory=(\w+);(.*?)\}", listed):
+            if is_folder == "true":
+                folders.append(spark._jvm.org.apache.hadoop.fs.Path(name))
+            elif not name.rsplit("/", 1)[1].startswith(("_", ".")):
+                numbers = dict(re.findall(r"(\w+)=(\d+)", rest))
+                found.append((int(numbers["modification_time"]), name, int(numbers["length"])))
+    return sorted(found)
+
+
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed lines straight from newline-delimited JSON files on storage.
 

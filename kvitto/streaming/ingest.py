@@ -2,169 +2,84 @@
 
 A landing folder receives Parquet files of line records
 (``src_file, line_no, landed_at, body``); a file source picks up new files
-and each micro-batch is handled as a static DataFrame. A landed file always
-arrives whole in one micro-batch, so the all-or-nothing file rule is checked
-inside the batch.
-
-Every batch writes its results under a ``batch=<id>`` folder with overwrite,
-so a batch replayed after a failure rewrites the same output; progress lives
-in the query checkpoint. Current tables are reductions over all batches
-(per-key maximum by apply order), which equals the batch ingest no matter
-how files were grouped into batches.
+and each micro-batch is applied to the stored tables like any newly landed files
+(``kvitto.plans.refresh``). A landed file always arrives whole in one
+micro-batch, so the all-or-nothing file rule is checked inside the batch.
+
+Each micro-batch publishes one version of the tables, so it costs what its files
+change, however long the stream has run. A batch replayed after a failure finds its
+files applied and changes nothing; progress lives in the query checkpoint.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kvitto import schemas
 from kvitto.functions.dates import epoch_ms_to_date
-from kvitto.operators.documents import apply_order, conform_lines
-from kvitto.operators.upsert import latest_per_key
+from kvitto.operators.documents import conform_lines
 from kvitto.plans import bronze as bronze_plans
-from kvitto.plans.incremental import affected_receipts, changed_ids
-from kvitto.plans.silver import build_receipt_items
-from kvitto.sources.tables import committed_children
-
-LANDED_DDL = "src_file string, line_no bigint, landed_at timestamp, body string"
+from kvitto.plans import refresh
+from kvitto.sources.store import Store
 
 
 def landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """New line-record files appearing under ``path``, oldest first."""
-    reader = spark.readStream.schema(StructType.fromDDL(LANDED_DDL))
+    reader = spark.readStream.schema(StructType.fromDDL(refresh.LANDED_DDL))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def _batch_dir(root: str, table: str, batch_id: int) -> str:
-    return f"{root}/{table}/batch={batch_id:09d}"
-
-
-def _read_batches(spark: SparkSession, root: str, table: str, ddl: str, before: int | None = None) -> DataFrame:
-    names = [n for n in committed_children(spark, f"{root}/{table}")
-             if before is None or int(n.split("=")[1]) < before]
-    if not names:
-        return spark.createDataFrame([], StructType.fromDDL(ddl + ", batch int"))
-    return (spark.read.option("basePath", f"{root}/{table}")
-            .parquet(*[f"{root}/{table}/{n}" for n in names]))
-
-
-def _lineage_ddl(collection: str) -> str:
-    return schemas.bronze_ddl(collection) + ", _landed_at timestamp, _src_file string, _line_no bigint"
-
-
-def bronze_from_batches(spark: SparkSession, root: str, collection: str, before: int | None = None) -> DataFrame:
-    """Current bronze (with lineage) from all batch deltas written so far."""
-    deltas = _read_batches(spark, root, f"bronze_{collection}", _lineage_ddl(collection), before)
-    return latest_per_key(deltas.select(*schemas.bronze_columns(collection), *schemas.LINEAGE),
-                          ["id"], apply_order(collection))
-
-
-def _write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_dir(root, table, batch_id))
-
+def _start(stream: DataFrame, handle, checkpoint: str):
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
-def _ingest_batch(batch: DataFrame, collection: str, root: str, batch_id: int) -> DataFrame:
-    conformed = conform_lines(batch, collection).cache()
-    try:
-        _write_batch(bronze_plans.file_status(conformed, collection), root, f"status_{collection}", batch_id)
-        survivors = bronze_plans.survivors(conformed, collection)
-        _write_batch(survivors, root, f"bronze_{collection}", batch_id)
-    finally:
-        conformed.unpersist()
-    return survivors
 
+def start_ingest(spark: SparkSession, landing: dict[str, str], root: str, checkpoint: str, files_per_batch: int | None = None):
+    """Start an available-now stream that applies new files to the tables under ``root``.
+    ``landing`` names the folder of each collection, such as receipts and users."""
+    streams = [landing_stream(spark, folder, files_per_batch).withColumn("_collection", F.lit(c)) for c, folder in landing.items()]
 
-def start_ingest(spark: SparkSession, landing: str, collection: str, root: str, checkpoint: str,
-                 files_per_batch: int | None = None):
-    """Start an available-now stream loading new files of one collection."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(batch, collection, root, batch_id)
-
-    return (landing_stream(spark, landing, files_per_batch).writeStream
-            .foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+        batch = batch.persist()  # read by each collection
+        try:
+            refresh.apply_files(Store(batch.sparkSession, root), {
+                c: batch.where(F.col("_collection") == c).drop("_collection") for c in landing})
+        finally:
+            batch.unpersist()
 
-
-def ingested_bronze(spark: SparkSession, root: str, collection: str) -> DataFrame:
-    return bronze_plans.bronze_view(bronze_from_batches(spark, root, collection), collection)
+    return _start(reduce(DataFrame.unionByName, streams), handle, checkpoint)
 
 
 def rejected_files(spark: SparkSession, root: str, collection: str) -> DataFrame:
-    status = _read_batches(spark, root, f"status_{collection}",
-                           "collection string, src_file string, landed_at timestamp, status string, "
-                           "lines bigint, documents bigint, reason string")
-    return status.where(F.col("status") == "rejected").drop("batch")
+    """Files of a collection that the stream rejected, with the reason."""
+    return Store(spark, root).table(refresh.FILES).where((F.col("collection") == collection) & (F.col("status") == "rejected"))
 
 
 # --- daily scan counts -----------------------------------------------------
 
+SCANS = "silver.scan_days"
+
+
 def start_daily_scan_counts(spark: SparkSession, landing: str, root: str, checkpoint: str,
                             files_per_batch: int | None = None):
     """Stream that records (scan day, receipt id) pairs of accepted lines."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        conformed = conform_lines(batch, "receipts")
-        pairs = (bronze_plans.accepted_lines(conformed).where(F.col("dateScanned").isNotNull())
-                 .select(epoch_ms_to_date("dateScanned").alias("scan_day"), "id").distinct())
-        _write_batch(pairs, root, "scan_pairs", batch_id)
+        store = Store(batch.sparkSession, root)
+        record = store.record()
+        if record.get("batch", -1) < batch_id:  # a replayed batch is in the table already
+            pairs = (bronze_plans.accepted_lines(conform_lines(batch, "receipts")).where(F.col("dateScanned").isNotNull())
+                     .select(epoch_ms_to_date("dateScanned").alias("scan_day"), "id").distinct())
+            store.append(record, SCANS, pairs)
+            store.publish({**record, "batch": batch_id})
 
-    return (landing_stream(spark, landing, files_per_batch).writeStream
-            .foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return _start(landing_stream(spark, landing, files_per_batch), handle, checkpoint)
 
 
 def daily_scan_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct receipts per scan day over every batch so far; a replayed
-    batch or a receipt seen twice on one day counts once."""
-    pairs = _read_batches(spark, root, "scan_pairs", "scan_day date, id string")
-    return pairs.groupBy("scan_day").agg(F.count_distinct("id").cast("bigint").alias("receipts"))
-
-
-# --- streaming silver items ------------------------------------------------
-
-ITEM_DDL = ("receipt_item_id string, receipt_id string, item_position int, rewardsReceiptStatus string, "
-            "purchase_date date, finish_date date, create_date date, user_id string, user_active boolean, "
-            "user_create_date date, barcode string, final_price decimal(18,4), item_price decimal(18,4), "
-            "qty_purchased int, brand_code string, rewards_group string, brand_cpg_id string, "
-            "discounted_item_price decimal(18,4), item_deleted boolean, price_after_coupon decimal(18,4)")
-
-
-def start_receipt_items(spark: SparkSession, receipts_landing: str, users_landing: str, root: str,
-                        checkpoint: str, files_per_batch: int | None = None):
-    """One stream over both feeds; after each batch the items of receipts
-    whose bronze row or user changed are replaced."""
-    receipts = landing_stream(spark, receipts_landing, files_per_batch).withColumn("_c", F.lit("receipts"))
-    users = landing_stream(spark, users_landing, files_per_batch).withColumn("_c", F.lit("users"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        before, after = {}, {}
-        for c in ("receipts", "users"):
-            before[c] = bronze_from_batches(spark, root, c, before=batch_id)
-            _ingest_batch(batch.where(F.col("_c") == c).drop("_c"), c, root, batch_id)
-            after[c] = bronze_from_batches(spark, root, c, before=batch_id + 1)
-        batch.unpersist()
-        view_b = {c: bronze_plans.bronze_view(df, c) for c, df in before.items()}
-        view_a = {c: bronze_plans.bronze_view(df, c) for c, df in after.items()}
-        affected = affected_receipts(view_a["receipts"],
-                                     changed_ids(view_b["receipts"], view_a["receipts"], "receipts"),
-                                     changed_ids(view_b["users"], view_a["users"], "users"))
-        _write_batch(affected, root, "touched", batch_id)
-        touched = spark.read.parquet(_batch_dir(root, "touched", batch_id))
-        rebuilt = build_receipt_items(view_a["receipts"].join(touched, "id", "left_semi"), view_a["users"])
-        _write_batch(rebuilt, root, "items", batch_id)
-
-    return (receipts.unionByName(users).writeStream.foreachBatch(handle)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
-
-def streamed_items(spark: SparkSession, root: str) -> DataFrame:
-    """Current items: for each receipt, the rows of the last batch that
-    rewrote it (a rewrite to an empty list leaves no rows)."""
-    touched = _read_batches(spark, root, "touched", "id string")
-    last = touched.groupBy(F.col("id").alias("receipt_id")).agg(F.max("batch").alias("batch"))
-    items = _read_batches(spark, root, "items", ITEM_DDL)
-    return items.join(last, ["receipt_id", "batch"]).select(*schemas.SILVER_COLUMNS)
+    """Distinct receipts per scan day over every batch so far; a receipt seen twice on one day counts once."""
+    return Store(spark, root).table(SCANS).groupBy("scan_day").agg(F.count_distinct("id").cast("bigint").alias("receipts"))

@@ -52,6 +52,8 @@ def test_long_chains_are_one_component(spark):
     ("receipts", "totalSpent", '"62,12"', "bad_value"), ("receipts", "totalSpent", "true", "bad_value"),
     ("receipts", "totalSpent", "[1]", "bad_value"), ("receipts", "totalSpent", "{}", "bad_value"),
     ("receipts", "totalSpent", "1" + "0" * 40, "bad_value"),
+    ("users", "createdDate", '{"$date":5}', 5), ("users", "createdDate", '{"$date":null}', None), ("users", "createdDate", "null", None),
+    ("users", "createdDate", '{"x":"5"}', "bad_value"), ("users", "createdDate", "{}", "bad_value"), ("users", "createdDate", "5", "bad_value"),
 ])
 def test_values_convert_only_from_their_json_type(spark, collection, key, value, expected):
     line = spark.createDataFrame([("f", 1, None, f'{{"_id":{{"$oid":"a"}},"{key}":{value}}}')], LINES)
@@ -60,3 +62,11 @@ def test_values_convert_only_from_their_json_type(spark, collection, key, value,
         assert row["problem"] == expected
     else:
         assert row["problem"] is None and (row[key] if row[key] is None or expected in (True, False) else float(row[key])) == expected
+
+
+@pytest.mark.parametrize("line", [
+    '{"_id":{"$oid":"a"}},1],[{"a":1}', '{"_id":{"$oid":"a"}},"e":1},{"a":1}', '{"_id":{"$oid":"a"}} {"b":1}', '{"_id":{"$oid":"a"}},', '[1]', "1",
+])
+def test_lines_are_one_object_and_nothing_else(spark, line):
+    """Made-up lines that close whatever a check might wrap around them."""
+    assert conform_lines(spark.createDataFrame([("f", 1, None, line)], LINES), "users").first()["problem"] == "malformed"

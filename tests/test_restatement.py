@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 
 from kvitto.functions.dates import utc_instant
 from kvitto.plans.profiles import flatten_documents
-from kvitto.plans.refresh import RefreshState, restate_gold
+from kvitto.plans.refresh import GOLD, items_table, restate_gold
 from kvitto.plans.silver import gold_brand_month
 from kvitto.session import new_folder
 from kvitto.sources.landing import read_feed, read_ndjson_lines
+from kvitto.sources.store import Store
 from tests.conftest import landed
 from tests.golden import item, receipt, user
 
@@ -34,9 +35,8 @@ def test_later_files_restate_only_their_months_and_brands(spark, tmp_path):
     assert rows == {("2021-02-01", "A"): ("changed", 1, 1, 5, 7), ("2021-02-01", "B"): ("dropped", 1, None, 2, None),
                     ("None", None): ("added", None, 1, None, 3)}
     assert restate_gold(spark, feeds, root).count() == 0
-    state = RefreshState(spark, root)
-    stored = state.table("gold", state.versions("gold")[-1])
-    whole = gold_brand_month(state.table("items", state.versions("items")[-1]))
+    stored = Store(spark, root).table(GOLD).drop("buyers")
+    whole = gold_brand_month(items_table(Store(spark, root)))
     assert set(map(tuple, stored.collect())) == set(map(tuple, whole.select(*stored.columns).collect()))
 
 

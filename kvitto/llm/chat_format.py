@@ -23,11 +23,13 @@ import hashlib
 import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from kvitto.llm.corpus import each_batch, in_batches
+from kvitto.llm.corpus import in_batches, with_texts_mapped
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 LEARNED = "assistant"
@@ -108,35 +110,36 @@ def format_records(records: DataFrame) -> DataFrame:
     """``records`` has conv_id, turn (the record's place) and record (JSON text).
     Returns a row per canonical turn: conv_id, turn, part (its place in the
     record), formatted, and loss_start and loss_end within it."""
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
-        rows = [(c, t, i, *format_turn(*said)) for c, t, r in zip(batch["conv_id"], batch["turn"], batch["record"])
-                for i, said in enumerate(record_turns(r) or ())]
-        return pd.DataFrame(rows, columns=["conv_id", "turn", "part", "formatted", "loss_start", "loss_end"])
-    kinds = {c: records.schema[c].dataType.simpleString() for c in ("conv_id", "turn")}
-    return in_batches(records).select("conv_id", "turn", "record").mapInPandas(each_batch(run), (
-        f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, part int, formatted string, loss_start int, loss_end int"))
+    def run(texts: list[str]) -> list[list]:
+        names = ("part", "formatted", "loss_start", "loss_end")
+        return [[[dict(zip(names, (i, *format_turn(*said)))) for i, said in enumerate(record_turns(t) or ())] for t in texts]]
+    turns = with_texts_mapped(records.select("conv_id", "turn", F.col("record").alias("text")), run,
+                              "turns array<struct<part:int,formatted:string,loss_start:int,loss_end:int>>", ("conv_id", "turn"))
+    return turns.select("conv_id", "turn", F.inline("turns"))
 
 
 def unmapped_records(records: DataFrame) -> DataFrame:
     """The records that no mapping fits."""
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
-        return batch[[record_turns(r) is None for r in batch["record"]]]
-    return in_batches(records).mapInPandas(each_batch(run), records.schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([record_turns(r) is None for r in batch.column("record").to_pylist()], pa.bool_()))
+    return in_batches(records).mapInArrow(run, records.schema)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Read formatted turns back, one row per conversation: conv_id, n_turns,
     turns_sha256 (role, newline, text, newline of every turn), loss_chars and
     loss_sha256 (the unescaped text under the loss mask), formatted_chars."""
-    columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    result = StructType.fromDDL(f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    schema = to_arrow_schema(result)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, None
-        close = lambda: (current[0], state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4])
+        close = lambda: dict(zip(schema.names, (current[0], state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4])))
         for batch in batches:
             done = []
-            for conv, formatted, start, end in zip(batch["conv_id"], batch["formatted"], batch["loss_start"], batch["loss_end"]):
-                conv = None if pd.isna(conv) else conv
+            for conv, formatted, start, end in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "formatted", "loss_start", "loss_end"))):
                 if current != (conv,):
                     if current:
                         done.append(close())
@@ -148,12 +151,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                 state[2] += len(learned)
                 state[3].update(learned.encode())
                 state[4] += len(formatted)
-            yield pd.DataFrame(done, columns=columns)
+            yield pa.RecordBatch.from_pylist(done, schema)
         if current:
-            yield pd.DataFrame([close()], columns=columns)
+            yield pa.RecordBatch.from_pylist([close()], schema)
 
     ordered = (in_batches(turns).repartition("conv_id")
                .sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "part", "formatted"))
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    return ordered.mapInPandas(run, (f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, "
-                                     "loss_sha256 string, formatted_chars long"))
+    return ordered.mapInArrow(run, result)

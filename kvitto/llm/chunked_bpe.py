@@ -19,13 +19,13 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from kvitto.llm.corpus import each_batch, in_batches, sha256
+from kvitto.llm.corpus import sha256, with_texts_mapped
 
 WORDS, CHUNKS = 150_000, 10_000
 CUT_MASK = np.uint32((1 << 9) - 1)  # a cut every 512 characters on average
@@ -143,24 +143,17 @@ def encoder(path: str) -> ChunkEncoder:
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, ids (array) and decoded text of every document."""
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
+    def run(texts: list[str]) -> tuple[list, list]:
         e = encoder(tokenizer_file)
-        pieces = [e.encode(t or "") for t in batch["text"]]
-        return pd.DataFrame({"doc_id": batch["doc_id"], "ids": [np.array(p[1].split(), np.int32) for p in pieces],
-                             "decoded": [e.decode(p) for p in pieces]})
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (in_batches(docs).select("doc_id", "text")
-            .mapInPandas(each_batch(run), f"doc_id {kind}, ids array<int>, decoded string"))
+        pieces = [e.encode(t) for t in texts]
+        return [np.array(p[1].split(), np.int32) for p in pieces], [e.decode(p) for p in pieces]
+    return with_texts_mapped(docs, run, "ids array<int>, decoded string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the ids (decimal, joined by blanks) and
     of the decoded text, without moving either out of the task."""
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
+    def run(texts: list[str]) -> Iterator[tuple]:
         e = encoder(tokenizer_file)
-        rows = [(p[0], sha256(p[1]), sha256(e.decode(p))) for p in (e.encode(t or "") for t in batch["text"])]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"]).assign(doc_id=batch["doc_id"].to_numpy())
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (in_batches(docs).select("doc_id", "text").mapInPandas(
-        each_batch(run), f"n_tokens long, ids_sha256 string, decoded_sha256 string, doc_id {kind}")
-        .select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256"))
+        return zip(*((p[0], sha256(p[1]), sha256(e.decode(p))) for p in map(e.encode, texts)))
+    return with_texts_mapped(docs, run, "n_tokens long, ids_sha256 string, decoded_sha256 string")

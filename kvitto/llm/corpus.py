@@ -88,10 +88,12 @@ def quoted(column: str) -> Column:
     return F.col(f"`{column.replace('`', '``')}`")
 
 
-def with_texts_mapped(docs: DataFrame, function, results: str, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def with_texts_mapped(docs: DataFrame, function, results: str, columns: tuple[str, ...] = ("doc_id",),
+                      given: tuple[str, ...] = ()) -> DataFrame:
     """``columns`` of ``docs`` just as they are, then what ``function`` makes of the
-    texts: it takes a list of texts (null: empty) and gives one sequence of values
-    for each column of ``results`` (a DDL list). Columns of those names are replaced.
+    texts: it takes a list of texts (null: empty), and of each column in ``given``, and
+    gives one sequence of values for each column of ``results`` (a DDL list). Columns
+    of those names are replaced.
 
     Other columns pass as Arrow data, so a null beside a large whole number
     changes neither."""
@@ -103,9 +105,10 @@ def with_texts_mapped(docs: DataFrame, function, results: str, columns: tuple[st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                values = function([t or "" for t in batch.column(0).to_pylist()])
+                others = (c.to_pylist() for c in batch.columns[1:len(given) + 1])
+                values = function([t or "" for t in batch.column(0).to_pylist()], *others)
                 arrays = [pa.array(v, k) for v, k in zip(values, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *arrays], [*names, *made.names])
+                yield pa.RecordBatch.from_arrays([*batch.columns[len(given) + 1:], *arrays], [*names, *made.names])
 
-    return (in_batches(docs).select(F.col("text").alias("_text"), *map(quoted, names))
+    return (in_batches(docs).select(F.col("text").alias("_text"), *(quoted(c).alias(f"_given{i}") for i, c in enumerate(given)), *map(quoted, names))
             .mapInArrow(run, StructType([*(docs.schema[c] for c in names), *made])))

@@ -8,8 +8,9 @@ contaminated when its hit words reach the coverage limit; its hit spans can
 then be cut out.
 
 Items are taken in blocks of at most ``BLOCK_WORDS`` words, each with an
-automaton of its own that the documents pass in turn, so memory stays bounded
-for any number of items and no passage is skipped.
+automaton of its own that the documents pass in turn, so no passage is skipped.
+All automata are built on the driver and stay in memory, about 1 kB for each word of
+the benchmark; items for evaluation are few beside the texts.
 
 Defined cases: null texts and texts without words have no hits; null or empty
 items match nothing; repeated items or ids count once; without items nothing is
@@ -23,11 +24,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvitto.llm.corpus import each_batch, in_batches
+from kvitto.llm.corpus import with_texts_mapped
 
 WINDOW = 13
 BLOCK_WORDS = 200_000
@@ -156,28 +156,27 @@ def merged(spans: list) -> list[list[int]]:
     return out
 
 
+def judged(block: ItemAutomaton | None, text: str, spans: list = (), items: list = ()) -> tuple[int, list, list]:
+    """Number of words, hit spans and items of a text, with those of earlier blocks."""
+    words = normal_words(text)
+    new, names = block.matches(words) if block else ([], set())
+    return len(words), merged([*new, *spans]), sorted(names.union(items))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
     """All columns named in ``keep``, then n_words, spans (hit words, as
     [start, end) word numbers) and items (ids, sorted)."""
-    columns = list(dict.fromkeys(["doc_id", "text", *keep]))
-    found = in_batches(docs).select(*columns).withColumns({
-        "_n": F.lit(0).cast("long"), "_spans": F.array().cast("array<array<long>>"), "_items": F.array().cast("array<string>")})
+    columns = tuple(dict.fromkeys(["doc_id", *keep]))
+    made = "n_words long, spans array<array<long>>, items array<string>"
+    found = docs
     blocks = list(map(docs.sparkSession.sparkContext.broadcast, item_blocks(benchmark, window)))
     for i, block in enumerate(blocks or [None], 1):
+        def scan(texts: list[str], *earlier: list, block=block) -> Iterator[tuple]:
+            return zip(*(judged(block.value if block else None, *row) for row in zip(texts, *earlier)))
         # Texts go no further than the last block unless asked for.
-        out = [c for c in found.columns if c != "text" or c in keep or i < len(blocks)]
-
-        def scan(batch: pd.DataFrame, block=block, out=out) -> pd.DataFrame:
-            counts, spans, items = [], [], []
-            for text, old, known in zip(batch["text"], batch["_spans"], batch["_items"]):
-                words = normal_words(text)
-                new, names = block.value.matches(words) if block else ([], set())
-                counts.append(len(words))
-                spans.append(merged([*new, *old]) if new else [list(s) for s in old])
-                items.append(sorted(names.union(known)))
-            return batch.assign(_n=counts, _spans=spans, _items=items)[out]
-        found = found.mapInPandas(each_batch(scan), found.select(*out).schema)
-    return found.withColumnsRenamed({"_n": "n_words", "_spans": "spans", "_items": "items"})
+        carried = columns if i >= len(blocks) else tuple(dict.fromkeys([*columns, "text"]))
+        found = with_texts_mapped(found, scan, made, carried, ("spans", "items") if i > 1 else ())
+    return found
 
 
 def coverage(found: DataFrame, limit: int = 20) -> DataFrame:
@@ -208,8 +207,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
     if not cut_spans:
         return judged.where("NOT contaminated").select(*(F.col(n).alias(c) for c, n in names.items()))
 
-    def cut(batch: pd.DataFrame) -> pd.DataFrame:
-        texts = [cut_words(t, s) if c else t for t, s, c in zip(batch["text"], batch["spans"], batch["contaminated"])]
-        return batch.assign(text=texts)[plain.columns].set_axis(docs.columns, axis=1)
+    def cut(_: list[str], texts: list, spans: list, contaminated: list) -> list[list]:
+        return [[cut_words(t, s) if c else t for t, s, c in zip(texts, spans, contaminated)]]
 
-    return judged.mapInPandas(each_batch(cut), docs.schema)
+    kept = with_texts_mapped(judged, cut, "text string", tuple(plain.columns), ("text", "spans", "contaminated"))
+    return kept.select(*(F.col(n).alias(c) for c, n in names.items()))

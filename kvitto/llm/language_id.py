@@ -22,9 +22,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from kvitto.llm.corpus import each_batch, in_batches, labelled_sample, stored
+from kvitto.llm.corpus import each_batch, in_batches, labelled_sample, stored, with_texts_mapped
 
 FEATURES = 4096
 UNKNOWN = "und"
@@ -46,11 +45,13 @@ def trigram_counts(texts: list[str]) -> np.ndarray:
         codes = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.uint32)
         owner = np.repeat(np.arange(end - start), [len(r) for r in rows])
         codes = np.where((codes < 128) & ((codes < 97) | (codes > 122)), np.uint32(32), codes)
-        kept = np.r_[True, (codes[1:] != 32) | (codes[:-1] != 32)]  # one blank between words, whatever stood there
-        codes, owner = codes[kept], owner[kept][1:-1]
+        # One blank between words, whatever stood there; each text keeps its own at both ends.
+        kept = np.r_[True, (codes[1:] != 32) | (codes[:-1] != 32) | (owner[1:] != owner[:-1])]
+        codes, owner = codes[kept], owner[kept]
+        own = owner[2:] == owner[:-2]
         mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
         mixed ^= mixed >> np.uint32(15)
-        cell = owner * FEATURES + (mixed * np.uint32(0x27D4EB2F) >> np.uint32(20))
+        cell = (owner[2:] * FEATURES + (mixed * np.uint32(0x27D4EB2F) >> np.uint32(20)))[own]
         counts[start:end] = np.bincount(cell, minlength=(end - start) * FEATURES).reshape(end - start, FEATURES)
         start = end
     return counts
@@ -92,7 +93,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, centroids: int
     """Learn from ``labelled`` (doc_id, text, lang). A text is accepted down to
     ``slack`` times the lowest cosine that its language's sample has to the nearest
     centroid; for short texts that limit shrinks with the number of trigrams."""
-    texts = in_batches(labelled).where("text IS NOT NULL")
+    texts = in_batches(labelled).where(r"text RLIKE '\\p{L}'")  # others say nothing about a language
     sample = stored(labelled_sample(texts, texts, "lang", per_language), "language-sample")
 
     def presence(batch: pd.DataFrame) -> pd.DataFrame:
@@ -123,21 +124,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
     language). Columns of these names in ``docs`` are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few centroids
 
-    def predict(batch: pd.DataFrame) -> pd.DataFrame:
+    def predict(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         m = shared.value
-        texts = [t or "" for t in batch["text"]]
-        out = batch[columns].assign(lang_pred=UNKNOWN, score=0.0, accepted=False)
+        names, scores, accepted = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts), bool)
         known = np.array([next(filter(str.isalpha, t), None) is not None for t in texts])
         if len(m.languages) and known.any():
             points, evidence = vectors([t for t, k in zip(texts, known) if k], m.idf)
             near = points @ m.centroids.T
             best = near.argmax(1)
-            score = near.max(1).clip(0, 1).astype(float)
-            out.loc[known, "lang_pred"] = m.languages[best]
-            out.loc[known, "score"] = score
-            out.loc[known, "accepted"] = score >= m.floors[best] * evidence
-        return out
-
-    columns = [c for c in keep if c not in ("lang_pred", "score", "accepted")]
-    schema = StructType([*(docs.schema[c] for c in columns), *StructType.fromDDL("lang_pred string, score double, accepted boolean")])
-    return in_batches(docs).select(*dict.fromkeys([*columns, "text"])).mapInPandas(each_batch(predict), schema)
+            names[known], scores[known] = m.languages[best], near.max(1).clip(0, 1)
+            accepted[known] = scores[known] >= m.floors[best] * evidence
+        return names, scores, accepted
+
+    return with_texts_mapped(docs, predict, "lang_pred string, score double, accepted boolean", keep)

@@ -106,11 +106,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4, kee
     body = docs.select(*dict.fromkeys(["doc_id", "text", *columns]))
     same = body["doc_id"].eqNullSafe(hits["_id"]) & (
         F.xxhash64(F.coalesce(body["text"], F.lit(""))) == hits["_hash"])
-    lines = split_lines(F.col("text"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
-    return (body.join(hits, same, "left")
-            .select(*(body[c] for c in columns), F.size(lines).cast("long").alias("n_lines"),
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drop"))
+    # A column of its own, so that a text is split once and not for every line.
+    return (body.join(hits, same, "left").withColumn("_lines", split_lines(F.col("text")))
+            .select(*(body[c] for c in columns), F.size("_lines").cast("long").alias("n_lines"),
                     F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"),
                     F.when(F.col("_drop").isNull(), F.coalesce("text", F.lit("")))
-                    .otherwise(F.array_join(F.transform(kept, lambda i: F.get(split_lines(F.col("text")), i)), "\n"))
+                    .otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
                     .alias("text")))

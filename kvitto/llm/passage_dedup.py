@@ -9,8 +9,9 @@ wherever they stand. Only around anchors found twice are whole windows hashed,
 and so anchors extend to the exact passages.
 
 Defined cases: null and empty texts have no words; windows never cross
-documents; repeated rows with one id are one document and keep their words; a
-missing id comes before all others; other columns are ignored. Ids are numbers.
+documents; repeated rows are one document and keep their words; a
+missing id comes before all others, texts that share an id are documents of their
+own; other columns are ignored. Ids are numbers.
 """
 
 from __future__ import annotations
@@ -43,12 +44,11 @@ def word_slices(batch: pd.DataFrame) -> Iterator[tuple]:
         yield ids, np.searchsorted(starts, limits), starts, Hashed(data)
 
 
-def removed_words(docs: DataFrame, window: int = 20) -> DataFrame:
+def removed_words(texts: DataFrame, window: int = 20) -> DataFrame:
     """Spans (doc, start, end) of words that a window repeating an earlier one covers."""
     anchor = window - PERIOD + 1
     if anchor < 1:
         raise ValueError(f"windows need at least {PERIOD} words")
-    texts = numbered(docs)
 
     def anchors(batch: pd.DataFrame) -> Iterator[tuple]:
         for ids, firsts, starts, hashed in word_slices(batch):
@@ -86,7 +86,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 at = end
             kept += words[at:]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"]).assign(doc=batch["doc"].to_numpy())
-    found = with_spans(numbered(docs), removed_words(docs, window), "left")
-    return (found.mapInPandas(each_batch(cut), "n_words long, n_removed long, kept binary, doc long")
-            .select(own_id(F.col("doc")), "n_words", "n_removed", "kept"))
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"]).assign(id=batch["id"].to_numpy())
+    texts = numbered(docs)
+    found = with_spans(texts, removed_words(texts, window), "left")
+    return (found.mapInPandas(each_batch(cut), "n_words long, n_removed long, kept binary, id long")
+            .select(own_id(), "n_words", "n_removed", "kept"))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kvitto.llm.corpus import in_batches, stored
@@ -179,8 +179,16 @@ def spans_by_document(spans: DataFrame) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """doc (a number, also for a missing id) and text."""
-    return in_batches(docs).select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
+    """doc, id and text. ``id`` is the document id, with a number for a missing one, and so
+    is ``doc`` unless one id stands for several texts. Then doc numbers all different
+    documents, by id and then by a hash of the text, so that each is looked up by itself."""
+    texts = in_batches(docs).select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
+    keyed = texts.withColumn("hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    if keyed.groupBy("id").agg((F.min("hash") != F.max("hash")).alias("several")).where("several").isEmpty():
+        return texts.select(F.col("id").alias("doc"), "id", "text")
+    order = stored(keyed.select("id", "hash").distinct().repartitionByRange("id", "hash").sortWithinPartitions("id", "hash")
+                   .withColumn("doc", F.monotonically_increasing_id()), "numbers")
+    return keyed.join(order, ["id", "hash"]).select("doc", "id", "text")
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
@@ -190,6 +198,6 @@ def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return texts.join(F.broadcast(found) if numbers <= BROADCAST_SPANS else found, "doc", how)
 
 
-def own_id(doc):
-    """The document id again, from its number."""
-    return F.when(doc != NO_ID, doc).alias("doc_id")
+def own_id() -> Column:
+    """The document id again."""
+    return F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id")

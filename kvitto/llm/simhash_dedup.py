@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvitto.llm.corpus import each_batch, in_batches, merge_labels, stored
+from kvitto.llm.corpus import merge_labels, stored, with_texts_mapped
 from kvitto.operators.graph import link_components
 
 SEED = 42
@@ -51,11 +51,7 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id and fingerprint (as a signed long)."""
-    def run(batch: pd.DataFrame) -> pd.DataFrame:
-        found = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64).view(np.int64)
-        return pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found})
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return in_batches(docs).select("doc_id", "text").mapInPandas(each_batch(run), f"doc_id {kind}, fingerprint long")
+    return with_texts_mapped(docs, lambda texts: [np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)], "fingerprint long")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:

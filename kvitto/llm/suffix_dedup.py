@@ -16,8 +16,9 @@ each suffix extends the word of the nearest earlier suffix that is smaller. The
 finished groups then emit their suffixes in order, without recursive renaming.
 
 Defined cases: null and empty texts have no bytes; strings never cross
-documents; repeated rows with one id are one document and keep their bytes; a
-missing id comes before all others; other columns are ignored. Ids are numbers.
+documents; repeated rows are one document and keep their bytes; a
+missing id comes before all others, texts that share an id are documents of their
+own; other columns are ignored. Ids are numbers.
 """
 
 from __future__ import annotations
@@ -175,11 +176,10 @@ def shared_windows(strings: list[bytes], doc: np.ndarray, at: np.ndarray, length
 PACKED = "bucket int, gram binary, content binary, doc binary, at binary, size binary, text binary"
 
 
-def removed_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
+def removed_bytes(texts: DataFrame, length: int = 100) -> DataFrame:
     """Spans (doc, start, end) of bytes that a string repeating an earlier one covers."""
     if length < GRAM:
         raise ValueError(f"strings need at least {GRAM} bytes")
-    texts = numbered(docs)
     n = buckets(texts)
 
     def laid(batch: pd.DataFrame) -> Iterator[tuple]:
@@ -270,7 +270,8 @@ def without_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
             limits = [0, *(x for s in spans for x in s), len(raw)]
             kept = b"".join([raw[a:b] for a, b in zip(limits[::2], limits[1::2])])
             rows.append((len(raw), len(raw) - len(kept), len(spans), kept))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(doc=batch["doc"].to_numpy())
-    found = with_spans(numbered(docs), removed_bytes(docs, length), "left")
-    return (found.mapInPandas(each_batch(cut), "n_bytes long, n_removed long, n_spans long, kept binary, doc long")
-            .select(own_id(F.col("doc")), "n_bytes", "n_removed", "n_spans", "kept"))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"]).assign(id=batch["id"].to_numpy())
+    texts = numbered(docs)
+    found = with_spans(texts, removed_bytes(texts, length), "left")
+    return (found.mapInPandas(each_batch(cut), "n_bytes long, n_removed long, n_spans long, kept binary, id long")
+            .select(own_id(), "n_bytes", "n_removed", "n_spans", "kept"))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvitto.llm.corpus import each_batch, in_batches, labelled_sample, stored
+from kvitto.llm.corpus import each_batch, in_batches, labelled_sample, stored, with_texts_mapped
 
 BITS = 20
 GRAM = 5
@@ -143,10 +143,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     (start, end, score) with character offsets into the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB, whatever the corpus
 
-    def score(batch: pd.DataFrame) -> pd.DataFrame:
+    def score(texts: list[str]) -> tuple[list, list]:
         m, scores, found = shared.value, [], []
-        for text in batch["text"]:
-            grams, codes = hashed_grams(text or "")
+        for text in texts:
+            grams, codes = hashed_grams(text)
             starts = sentence_starts(codes)
             own, gram = evidence(grams, starts, m.weights)
             logit = m.base + np.bincount(own, m.weights[gram], minlength=len(starts))
@@ -155,8 +155,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             ends = np.r_[starts[1:], len(codes)]
             found.append([{"start": max(int(starts[i]) - 1, 0), "end": int(ends[i]) - 1, "score": float(p[i])}
                           for i in np.flatnonzero(p >= 0.5)])
-        return pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "offending": found})
+        return scores, found
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (in_batches(docs).select("doc_id", "text").mapInPandas(each_batch(score), (
-        f"doc_id {kind}, score double, offending array<struct<start:long,end:long,score:double>>")))
+    return with_texts_mapped(docs, score, "score double, offending array<struct<start:long,end:long,score:double>>")

@@ -10,8 +10,8 @@ Equal vectors are one entry with a weight, whatever their number. A task returns
 a count for each vector that has near ones, and a spanning set of links instead
 of all pairs.
 
-Defined cases: vectors that are null, zero, of another length than most, or hold
-null or non-finite components link with nothing, nor do null labels; repeated
+Vectors of different lengths are never near. Defined cases: vectors that are null,
+zero, or hold null or non-finite components link with nothing, nor do null labels; repeated
 rows are links of each other; null ids link but name no component unless alone;
 other columns are ignored.
 """
@@ -55,13 +55,13 @@ def packed_blocks(classes: DataFrame, block: int) -> DataFrame:
             .applyInPandas(pack, f"label {kind}, block int, blocks int, nodes binary, copies binary, vectors binary"))
 
 
-def near_vectors(classes: DataFrame, size: int, cosine: float, block: int) -> DataFrame:
+def near_vectors(classes: DataFrame, cosine: float, block: int) -> DataFrame:
     """For each pair of blocks and each vector with near ones in it: the node, a
     node that links reach from it (or itself), and the number of near vectors."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block")
         nodes, copies = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("nodes", "copies"))
-        unit = unit_rows(np.frombuffer(b"".join(rows["vectors"]), np.float32).reshape(-1, size))
+        unit = unit_rows(np.frombuffer(b"".join(rows["vectors"]), np.float32).reshape(len(nodes), -1))
         within = rows["low"].iloc[0] == rows["high"].iloc[0]
         end = len(rows["nodes"].iloc[0]) // 8
         labels, reached = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
@@ -97,14 +97,12 @@ def vector_components(vectors: DataFrame, cosine: float = 0.93, passes: int | No
                           F.coalesce(sound, F.lit(False)).alias("sound"))
     key = F.when(F.col("sound"), F.struct(F.xxhash64("label", "embedding").alias("h1"), F.xxhash64(F.lit(1), "label", "embedding").alias("h2")))
     keyed = rows.withColumn("key", key)
-    usual = rows.where("sound").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = usual["n"] if usual else 0
     # A class of equal vectors is named by half of its hash; ids stay free of nulls and repeats.
-    classes = stored(keyed.where(F.col("sound") & (F.size("embedding") == size)).groupBy("key")
-                     .agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"),
+    classes = stored(keyed.where("sound").groupBy("key")
+                     .agg(F.first(F.to_json(F.struct("label", F.size("embedding")))).alias("label"), F.first("embedding").alias("embedding"),
                           F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
                      .withColumn("node", F.col("key.h1")), "vector-classes")
-    near = stored(near_vectors(classes, size, cosine, block), "near-vectors")
+    near = stored(near_vectors(classes, cosine, block), "near-vectors")
     groups = link_components(near.where("a != b").select("a", "b"))
     reached = near.groupBy(F.col("a").alias("node")).agg(F.sum("reached").alias("reached"))
     members = classes.join(groups, "node")

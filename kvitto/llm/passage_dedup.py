@@ -21,7 +21,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kvitto.llm.corpus import each_batch
 from kvitto.llm.repeats import Hashed, numbered, own_id, repeated_places, slices, with_spans

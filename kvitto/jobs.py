@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvitto import schemas
 from kvitto.functions.dates import utc_instant
 from kvitto.operators.graph import connected_components
 from kvitto.plans import analyses, approx, bronze, history, models, profiles, quality, refresh, silver, transfer
@@ -462,7 +461,7 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate statistics and models -------------------------------------------------
 
 def approx_distinct_users_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_users_by_brand(_wh(spark, data_dir).items())
+    return approx.approx_distinct_users_by_brand(_wh(spark, data_dir).months())
 
 
 def approx_brand_receipt_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order))
     return (df.groupBy(*keys).agg(best.alias("_row"))
             .select(*keys, *[F.col("_row")[c].alias(c) for c in payload]))
-
-
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                  order: Sequence[Column]) -> DataFrame:
-    """Merge a batch into a table; rows later in apply order replace earlier
-    ones column for column, and no row is ever deleted."""
-    return latest_per_key(target.unionByName(batch), keys, order)

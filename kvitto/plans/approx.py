@@ -5,25 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvitto.operators.joins import join_lookup
 from kvitto.plans.silver import SKETCH_SIZE
 
-EXACT_BELOW = 200
 
-
-def approx_distinct_users_by_brand(items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct buyers per brand from HyperLogLog++ sketches (relative error
-    about ``rsd``); brands whose estimate is small are recounted exactly, so
-    small counts are exact. The exact pass touches only those small brands."""
-    scoped = items.where(F.col("brand_code").isNotNull() & F.col("user_id").isNotNull()).select(
-        "brand_code", "user_id")
-    # One row per brand; checkpointed so the size check and the join reuse it.
-    est = scoped.groupBy("brand_code").agg(F.approx_count_distinct("user_id", rsd).alias("est")).checkpoint()
-    small = est.where(F.col("est") <= EXACT_BELOW).select("brand_code")
-    exact = (join_lookup(scoped, small, "brand_code", "left_semi").groupBy("brand_code")
-             .agg(F.count_distinct("user_id").alias("exact")))
-    return est.join(exact, "brand_code", "left").select(
-        "brand_code", F.coalesce("exact", "est").cast("bigint").alias("approx_buyers"))
+def approx_distinct_users_by_brand(figures: DataFrame) -> DataFrame:
+    """Distinct buyers of each brand over all months, from the stored monthly sketches."""
+    buyers = F.theta_sketch_estimate(F.theta_union_agg("buyers", SKETCH_SIZE))
+    return (figures.where("brand_code IS NOT NULL").groupBy("brand_code").agg(buyers.alias("approx_buyers"))
+            .where("approx_buyers > 0"))
 
 
 def brand_buyers_by_span(sketches: DataFrame, months: int = 6) -> DataFrame:

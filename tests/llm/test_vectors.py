@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from kvitto.llm.vector_dedup import vector_components
+from kvitto.llm.vector_dedup import passes_needed, vector_components
 
 
 def test_links_equal_all_pairs(spark):
@@ -33,6 +33,24 @@ def test_no_near_pair_is_missed_among_similar_vectors(spark):
     near = (unit @ unit.T >= 0.97).sum(1) - 1
     assert near.sum() >= 500
     table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
-    for options in ({}, {"block": 1000}):
+    for options in ({}, {"exact": True}, {"exact": True, "block": 1000}):
         got = {r["vec_id"]: r["n_links"] for r in vector_components(table, cosine=0.97, **options).collect()}
         assert [got[i] for i in range(len(vectors))] == near.tolist()
+
+
+def test_small_windows_find_nearly_all_pairs_and_no_others(spark):
+    """Counts stay exact although several passes compare the same pairs."""
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((4000, 32)).astype("f4")
+    vectors[2000:] = vectors[:2000] + rng.standard_normal((2000, 32)) * 0.3
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    near = (unit @ unit.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vector_components(table, window=100).collect()}
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert (found <= near).all() and found.sum() >= 0.98 * near.sum() > 3000
+
+
+def test_larger_and_leaning_labels_take_more_passes():
+    assert passes_needed(100, 0, 0.93, 100) == 1
+    assert 1 < passes_needed(10_000, 0, 0.93, 100) < passes_needed(1_000_000, 0, 0.93, 100) < passes_needed(1_000_000, 0.5, 0.93, 100)

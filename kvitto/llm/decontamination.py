@@ -7,10 +7,10 @@ words or more are hits, and so are whole items shorter than that. A document is
 contaminated when its hit words reach the coverage limit; its hit spans can
 then be cut out.
 
-Items are taken in blocks of at most ``BLOCK_WORDS`` words, each with an
-automaton of its own that the documents pass in turn, so no passage is skipped.
-All automata are built on the driver and stay in memory, about 1 kB for each word of
-the benchmark; items for evaluation are few beside the texts.
+Items are dealt into blocks of about ``BLOCK_WORDS`` words. Tasks build an automaton for
+each block and store it, and the documents pass one block after the other, so no
+passage is skipped and memory stays bounded by a block, however large the benchmark.
+Items longer than a piece are cut into pieces that overlap by a window less one word.
 
 Defined cases: null texts and texts without words have no hits; null or empty
 items match nothing; repeated items or ids count once; without items nothing is
@@ -20,17 +20,20 @@ contaminated; repeated documents are judged alike; other columns pass through
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvitto.llm.corpus import with_texts_mapped
+from kvitto.llm.corpus import quoted, stored, with_texts_mapped
 
 WINDOW = 13
-BLOCK_WORDS = 200_000
+BLOCK_WORDS, PIECE_WORDS = 200_000, 10_000
 # ASCII letters to lower case; other ASCII characters but digits to blanks.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 WORD = re.compile(rb"[^ ]+")
@@ -130,19 +133,35 @@ class ItemAutomaton:
         return spans, items
 
 
-def item_blocks(benchmark: DataFrame, window: int) -> Iterator[ItemAutomaton]:
-    """Automata over blocks of items, read one partition at a time."""
-    block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").distinct().toLocalIterator():
-        words = normal_words(row["text"])
-        if words and row["item_id"] is not None:
-            block.append((row["item_id"], words))
-            size += len(words)
-        if size >= BLOCK_WORDS:
-            yield ItemAutomaton(block, window)
-            block, size = [], 0
-    if block:
-        yield ItemAutomaton(block, window)
+def item_blocks(benchmark: DataFrame, window: int, block_words: int) -> DataFrame:
+    """(block, automaton): the pickled automaton of each block of items."""
+    piece = min(PIECE_WORDS, block_words)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for item, text in zip(batch["item_id"], batch["text"]):
+                words = normal_words(text)
+                for start in range(0, max(len(words) - window + 1, min(len(words), 1)), piece):
+                    part = words[start:start + piece + window - 1]
+                    rows.append((item, start, len(part), b" ".join(part)))
+            yield pd.DataFrame(rows, columns=["item", "start", "n", "words"])
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        automaton = ItemAutomaton([(i, w.split()) for i, w in zip(rows["item"], rows["words"])], window)
+        return pd.DataFrame({"block": rows["block"][:1], "automaton": [pickle.dumps(automaton)]})
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+    pieces = stored(items.mapInPandas(cut, "item string, start long, n long, words binary"), "benchmark-pieces")
+    blocks = -(-(pieces.agg(F.sum("n")).first()[0] or 0) // block_words)
+    dealt = pieces.withColumn("block", F.pmod(F.xxhash64("item", "start"), F.lit(max(blocks, 1))))
+    return stored(dealt.groupBy("block").applyInPandas(build, "block long, automaton binary"), "benchmark-automata")
+
+
+@lru_cache(1)
+def opened(automaton: bytes) -> ItemAutomaton:
+    """A stored automaton; a worker process keeps the last one."""
+    return pickle.loads(automaton)
 
 
 def merged(spans: list) -> list[list[int]]:
@@ -163,20 +182,37 @@ def judged(block: ItemAutomaton | None, text: str, spans: list = (), items: list
     return len(words), merged([*new, *spans]), sorted(names.union(items))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep: tuple[str, ...] = (),
+                       block_words: int = BLOCK_WORDS) -> DataFrame:
     """All columns named in ``keep``, then n_words, spans (hit words, as
     [start, end) word numbers) and items (ids, sorted)."""
-    columns = tuple(dict.fromkeys(["doc_id", *keep]))
     made = "n_words long, spans array<array<long>>, items array<string>"
-    found = docs
-    blocks = list(map(docs.sparkSession.sparkContext.broadcast, item_blocks(benchmark, window)))
-    for i, block in enumerate(blocks or [None], 1):
-        def scan(texts: list[str], *earlier: list, block=block) -> Iterator[tuple]:
-            return zip(*(judged(block.value if block else None, *row) for row in zip(texts, *earlier)))
-        # Texts go no further than the last block unless asked for.
-        carried = columns if i >= len(blocks) else tuple(dict.fromkeys([*columns, "text"]))
-        found = with_texts_mapped(found, scan, made, carried, ("spans", "items") if i > 1 else ())
-    return found
+    columns = tuple(c for c in dict.fromkeys(["doc_id", *keep]) if c.lower() not in ("n_words", "spans", "items"))
+    automata = item_blocks(benchmark, window, block_words)
+    blocks = [r["block"] for r in automata.select("block").collect()]  # numbers only
+
+    def matched(texts: DataFrame, number: int, names: tuple[str, ...]) -> tuple:
+        """The texts with their hits in one block, and the block as sent to the tasks."""
+        block = texts.sparkSession.sparkContext.broadcast(bytes(automata.where(F.col("block") == number).first()["automaton"]))
+        return with_texts_mapped(texts, lambda t: zip(*(judged(opened(block.value), x) for x in t)), made, names), block
+
+    if len(blocks) == 1:
+        return matched(docs, blocks[0], columns)[0]
+    if not blocks:
+        return with_texts_mapped(docs, lambda t: zip(*(judged(None, x) for x in t)), made, columns)
+    key = "contamination_row"
+    texts = stored(docs.select(*map(quoted, dict.fromkeys([*columns, "text"]))).withColumn(key, F.monotonically_increasing_id()), "numbered-texts")
+    hits = None
+    for number in blocks:
+        found, block = matched(texts, number, (key,))
+        found = stored(found.where(F.size("spans") > 0).select(key, "spans", "items"), "benchmark-hits")
+        block.destroy()
+        hits = found if hits is None else hits.union(found)
+    # At most one row of each block for a text.
+    joined = texts.join(hits.groupBy(key).agg(F.flatten(F.collect_list("spans")).alias("spans"),
+                                              F.flatten(F.collect_list("items")).alias("items")), key, "left")
+    return with_texts_mapped(joined, lambda *rows: zip(*(judged(None, t, s or (), i or ()) for t, s, i in zip(*rows))),
+                             made, columns, ("spans", "items"))
 
 
 def coverage(found: DataFrame, limit: int = 20) -> DataFrame:

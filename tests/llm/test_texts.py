@@ -143,7 +143,10 @@ def test_benchmark_passages(spark, docs, rows):
         for k in range(max(1, len(w) - 12) if w else 0):
             windows.setdefault(tuple(w[k:k + 13]), set()).add(str(i))
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for r in decontamination.coverage(decontamination.find_contamination(docs, bench, keep=("text",))).collect():
+    whole = decontamination.coverage(decontamination.find_contamination(docs, bench, keep=("text",))).collect()
+    in_blocks = decontamination.coverage(decontamination.find_contamination(docs, bench, keep=("text",), block_words=9)).collect()
+    assert len(whole) == len(in_blocks) == len(rows)
+    for r in whole + in_blocks:
         w, hit, found = words(r["text"]), set(), set()
         for size in {len(x) for x in windows}:
             for k in range(len(w) - size + 1):

@@ -6,7 +6,8 @@ anchors are hashed only at positions whose number modulo a period lies in a
 difference cover. For any two starting points some shift below the period takes
 both onto cover positions, so equal windows always share an aligned anchor,
 wherever they stand. Only around anchors found twice are whole windows hashed,
-and so anchors extend to the exact passages.
+and so anchors extend to the exact passages. Windows count as equal when two independent
+64-bit hashes agree.
 
 Defined cases: null and empty texts have no words; windows never cross
 documents; repeated rows are one document and keep their words; a
@@ -59,6 +60,7 @@ def removed_words(texts: DataFrame, window: int = 20) -> DataFrame:
     def windows(batch: pd.DataFrame) -> Iterator[tuple]:
         spans = dict(zip(batch["doc"], batch["spans"]))
         for ids, firsts, starts, hashed in word_slices(batch):
+            second = hashed.second()
             for i, doc in enumerate(ids.tolist()):
                 marks = np.zeros(firsts[i + 1] - firsts[i] + 1, np.int32)
                 near = np.asarray(spans[doc]).reshape(-1, 2)
@@ -66,7 +68,7 @@ def removed_words(texts: DataFrame, window: int = 20) -> DataFrame:
                 np.add.at(marks, np.clip(near[:, 1], 0, len(marks) - 1), -1)
                 at = np.flatnonzero(np.cumsum(marks)[:max(0, len(marks) - window)])
                 use = at + firsts[i]
-                yield hashed(starts[use], starts[use + window]), np.full(len(at), doc), at.astype(np.int32)
+                yield hashed(starts[use], starts[use + window]), np.full(len(at), doc), at.astype(np.int32), second(starts[use], starts[use + window])
 
     # Spans reach to the next cover position, so those of neighbouring anchors join.
     near = repeated_places(texts, anchors, int(np.diff([*COVER, PERIOD]).max()), later_only=False)

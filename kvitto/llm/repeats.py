@@ -26,7 +26,7 @@ NO_ID = -(1 << 63)
 BROADCAST_SPANS = 1 << 24
 
 _random = np.random.default_rng(11)
-BYTE_VALUES = _random.integers(1, 1 << 63, 256, np.uint64)
+BYTE_VALUES, CHECK_VALUES = _random.integers(1, 1 << 63, (2, 256), np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -45,10 +45,11 @@ def powers(n: int) -> list[np.ndarray]:
 class Hashed:
     """Hashes of any stretch of a byte string, from prefix sums."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
+        self.data = data
         up, self.down = powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * up[:len(data)], out=self.sums[1:])
+        np.cumsum(values[data] * up[:len(data)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of data[start:end], well mixed; the length counts too."""
@@ -56,6 +57,10 @@ class Hashed:
         h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         return h ^ h >> np.uint64(29)
 
+    def second(self) -> Hashed:
+        """Independent hashes of the same bytes."""
+        return Hashed(self.data, CHECK_VALUES)
+
 
 def slices(ids: list, parts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts laid end to end in slices: (ids, limits, bytes)."""
@@ -85,7 +90,7 @@ def buckets(df: DataFrame) -> int:
     return max(12, 4 * df.rdd.getNumPartitions())
 
 
-PACKED = "bucket int, hash binary, doc binary, at binary, again binary"
+PACKED = "bucket int, hash binary, check binary, doc binary, at binary, again binary"
 SPAN = "doc long, start long, end long"
 
 
@@ -93,7 +98,9 @@ def repeated_places(texts: DataFrame, hashes: Callable, size: int, later_only: b
     """Spans (doc, start, end) of ``size`` units at places whose hash occurs at
     two places or more; with ``later_only`` without the earliest of each.
 
-    ``hashes`` takes a pandas batch and yields (hash, doc, at) arrays.
+    ``hashes`` takes a pandas batch and yields (hash, doc, at) arrays, and where the
+    result must hold without a look at the texts a second hash: places whose
+    second hashes differ are never taken as equal.
     """
     n = buckets(texts)
 
@@ -101,25 +108,26 @@ def repeated_places(texts: DataFrame, hashes: Callable, size: int, later_only: b
         held, count = [], 0
 
         def packed() -> pd.DataFrame:
-            h, doc, at = (np.concatenate(x) for x in zip(*held))
+            h, doc, at, *more = (np.concatenate(x) for x in zip(*held))
             order = np.lexsort((at, doc, h))
             h, doc, at = h[order], doc[order], at[order]
+            check = more[0][order] if more else h
             # A repeated row brings the same places once more; they are no repeats of themselves.
             other = np.r_[True, (h[1:] != h[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1])]
-            h, doc, at = h[other], doc[other], at[other]
-            first = np.r_[True, h[1:] != h[:-1]]
+            h, doc, at, check = h[other], doc[other], at[other], check[other]
+            first = np.r_[True, (h[1:] != h[:-1]) | (check[1:] != check[:-1])]
             again = np.r_[~first[1:], False][first]
-            rows = [(0, b"", planes(doc[~first]), planes(at[~first]), b"")]
+            rows = [(0, b"", b"", planes(doc[~first]), planes(at[~first]), b"")]
             bucket = (h[first] % np.uint64(n)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             limits = np.searchsorted(bucket[order], np.arange(n + 1))
-            h, doc, at = h[first][order], doc[first][order], at[first][order]
+            h, doc, at, check = h[first][order], doc[first][order], at[first][order], check[first][order]
             again = again[order]
             for i in np.flatnonzero(np.diff(limits)):
                 own = slice(limits[i], limits[i + 1])
-                rows.append((i, planes(h[own]), planes(doc[own]), planes(at[own]), again[own].tobytes()))
+                rows.append((i, planes(h[own]), planes(check[own]) if more else b"", planes(doc[own]), planes(at[own]), again[own].tobytes()))
             rows[0] = (int(h[0] % np.uint64(n)), *rows[0][1:])
-            return pd.DataFrame(rows, columns=["bucket", "hash", "doc", "at", "again"])
+            return pd.DataFrame(rows, columns=["bucket", "hash", "check", "doc", "at", "again"])
 
         for batch in batches:
             for found in hashes(batch):
@@ -138,8 +146,9 @@ def repeated_places(texts: DataFrame, hashes: Callable, size: int, later_only: b
         h, doc, at = unplaned(sent["hash"], np.uint64), unplaned(sent["doc"], np.int64), unplaned(sent["at"], np.int32)
         again = np.frombuffer(b"".join(sent["again"]), bool)
         order = np.lexsort((at, doc, h))
-        h, doc, at, again = h[order], doc[order], at[order], again[order]
-        first = np.r_[True, h[1:] != h[:-1]]
+        check = unplaned(sent["check"], np.uint64)
+        h, doc, at, again, check = h[order], doc[order], at[order], again[order], check[order] if len(check) else h[order]
+        first = np.r_[True, (h[1:] != h[:-1]) | (check[1:] != check[:-1])]
         lead = np.maximum.accumulate(np.where(first, np.arange(len(h)), 0))
         keep = (doc != doc[lead]) | (at != at[lead])
         if not later_only:

@@ -23,7 +23,7 @@ own; other columns are ignored. Ids are numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -129,49 +129,80 @@ def pieces(limits: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarra
     return owner[fresh], starts[fresh], np.diff(np.r_[fresh, len(gram)]), gram[fresh], hashed
 
 
-def later_ones(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the earliest string of each key, and of those that start later."""
-    order = np.lexsort((start, doc, key))
+def run_starts(key: np.ndarray, order: np.ndarray, equal: Callable) -> np.ndarray:
+    """Whether each item in ``order`` differs from the one before it. ``equal`` compares the
+    content of items whose keys agree, so that no chance agreement counts."""
     first = np.r_[True, key[order][1:] != key[order][:-1]][:len(order)]
+    alike = np.flatnonzero(~first)
+    first[alike] = ~equal(order[alike - 1], order[alike])
+    return first
+
+
+def later_ones(order: np.ndarray, first: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the earliest string of each run, and of those that start later."""
     lead = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
     return order[first], order[(doc[order] != doc[lead]) | (start[order] != start[lead])]
 
 
-def string_runs(strings: list[bytes], doc: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(hash, doc, start) of all strings of ``length`` bytes in ``strings``, equal
-    ones side by side; string i lies at ``at[i]`` in document ``doc[i]``."""
-    joined = b"".join(s + b"\0" for s in strings)
-    order = np.array(grouped_suffix_order(list(joined)), np.int64)
-    limits = np.r_[0, np.cumsum([len(s) + 1 for s in strings])]
-    owner = np.searchsorted(limits, order, "right") - 1
-    whole = order + length < limits[owner + 1]  # the mark after each string stays outside
-    order, owner = order[whole], owner[whole]
-    return Hashed(np.frombuffer(joined, np.uint8))(order, order + length), doc[owner], at[owner] + order - limits[owner]
+def equal_strings(text: bytes, length: int) -> Callable:
+    """Compares strings of ``length`` bytes of ``text`` by their places, eight bytes at once."""
+    words = np.ndarray(max(0, len(text) - 7), np.uint64, text, strides=(1,))
+
+    def equal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        left = np.arange(len(a))
+        for step in (*range(0, length - 8, 8), length - 8):
+            left = left[words[a[left] + step] == words[b[left] + step]]
+        same = np.zeros(len(a), bool)
+        same[left] = True
+        return same
+    return equal
 
 
 def shared_windows(strings: list[bytes], doc: np.ndarray, at: np.ndarray, length: int) -> pd.DataFrame:
-    """Spans of all strings of ``length`` bytes in ``strings`` that start earlier too.
+    """Spans of all strings of ``length`` bytes in ``strings`` that start earlier too;
+    string i lies at ``at[i]`` in document ``doc[i]``.
 
     Suffixes are ordered ``BLOCK`` strings at a time, which bounds memory however
-    many strings there are. Each block passes on only the earliest of its equal
-    strings, and these are compared across blocks."""
+    many strings there are. Neighbours in the order that share ``length`` bytes are equal
+    strings. Each block passes on only the earliest of them, and these are compared
+    across blocks, again byte by byte where their hashes agree."""
+    text = b"".join(s + b"\0" for s in strings)
+    limits = np.r_[0, np.cumsum([len(s) + 1 for s in strings])]
+    equal = equal_strings(text, length)
     leads, later, spans, limit = [], [], [], FLUSH
     for i in range(0, len(strings), BLOCK):
-        key, d, start = string_runs(strings[i:i + BLOCK], doc[i:i + BLOCK], at[i:i + BLOCK], length)
-        run = np.cumsum(np.r_[True, key[1:] != key[:-1]][:len(key)])
-        first, again = later_ones(run, d, start)
-        leads.append((key[first], d[first], start[first]))
+        end = min(i + BLOCK, len(strings))
+        own = text[limits[i]:limits[end]]
+        place = np.array(grouped_suffix_order(list(own)), np.int64) + limits[i]
+        owner = np.searchsorted(limits, place, "right") - 1
+        whole = place + length < limits[owner + 1]  # the mark after each string stays outside
+        place, owner = place[whole], owner[whole]
+        d, start = doc[owner], at[owner] + place - limits[owner]
+        run = np.cumsum(np.r_[True, ~equal(place[:-1], place[1:])][:len(place)])
+        order = np.lexsort((start, d, run))
+        first, again = later_ones(order, np.r_[True, run[1:] != run[:-1]][:len(run)], d, start)
         later.append((d[again], start[again]))
-        if i + BLOCK >= len(strings) or sum(len(x[0]) for x in leads) > limit:
-            key, d, start = (np.concatenate(x) for x in zip(*leads))
-            first, again = later_ones(key, d, start)
-            leads, limit = [(key[first], d[first], start[first])], max(FLUSH, 2 * len(first))
-            d, start = (np.concatenate(x) for x in zip(*later, (d[again], start[again])))
+        from_block = place[first] - limits[i]
+        key = Hashed(np.frombuffer(own, np.uint8))(from_block, from_block + length) if len(strings) > BLOCK else from_block
+        leads.append((key, d[first], start[first], place[first]))
+        if end == len(strings) or sum(len(x[0]) for x in leads) > limit:
+            if len(leads) > 1:
+                key, d, start, place = (np.concatenate(x) for x in zip(*leads))
+                order = np.lexsort((start, d, key))
+                first, again = later_ones(order, run_starts(key, order, lambda a, b: equal(place[a], place[b])), d, start)
+                leads, limit = [(key[first], d[first], start[first], place[first])], max(FLUSH, 2 * len(first))
+                later.append((d[again], start[again]))
+            d, start = (np.concatenate(x) for x in zip(*later))
             spans.append(joined_spans(d, start, start + length))
             later = []
     return joined_spans(*(np.concatenate([x[c].to_numpy() for x in spans]) for c in ("doc", "start", "end")))
 
 
+def equal_texts(text: Callable[[int], bytes]) -> Callable:
+    """Compares items by their texts."""
+    return lambda a, b: np.fromiter((text(i) == text(j) for i, j in zip(a.tolist(), b.tolist())), bool, len(a))
+
+
 PACKED = "bucket int, gram binary, content binary, doc binary, at binary, size binary, text binary"
 
 
@@ -195,7 +226,8 @@ def removed_bytes(texts: DataFrame, length: int = 100) -> DataFrame:
         def packed() -> Iterator[pd.DataFrame]:
             g, c, doc, at, size = (np.concatenate([h[i] for h in held]) for i in range(5))
             text = [t for h in held for t in h[5]]
-            sent, later = later_ones(c, doc, at)
+            order = np.lexsort((at, doc, c))
+            sent, later = later_ones(order, run_starts(c, order, equal_texts(text.__getitem__)), doc, at)
             known = joined_spans(doc[later], at[later], at[later] + size[later])
             yield pd.DataFrame([(int(g[0] % np.uint64(n)), b"", b"", planes(known["doc"].to_numpy()),
                                  planes(known["start"].to_numpy()), planes(known["end"].to_numpy()), b"")], columns=columns)
@@ -235,9 +267,8 @@ def removed_bytes(texts: DataFrame, length: int = 100) -> DataFrame:
         doc, at, size = (unplaned(sent[k], np.int64) for k in ("doc", "at", "size"))
         text, ends = b"".join(sent["text"]), np.cumsum(size)
         order = np.lexsort((at, doc, c, g))
-        first = np.r_[True, (g[order][1:] != g[order][:-1]) | (c[order][1:] != c[order][:-1])][:len(order)]
-        lead = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        later = order[(doc[order] != doc[lead]) | (at[order] != at[lead])]
+        first = run_starts(c, order, equal_texts(lambda i: text[ends[i] - size[i]:ends[i]]))
+        _, later = later_ones(order, first, doc, at)
         out = [(unplaned(rows["doc"][known], np.int64), unplaned(rows["at"][known], np.int64), unplaned(rows["size"][known], np.int64)),
                (doc[later], at[later], at[later] + size[later])]
         mixed = order[first]  # different pieces; those alone with their gram need no comparison

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from pyspark.sql import functions as F
 
 from kvitto.llm import chat_format, chunked_bpe, decontamination, language_id, line_dedup
-from kvitto.llm import passage_dedup, simhash_dedup, suffix_dedup, toxicity
+from kvitto.llm import passage_dedup, repeats, simhash_dedup, suffix_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, spans string, label string"  # two columns clash with names used inside
 
@@ -108,6 +108,31 @@ def test_one_rare_style_does_not_reject_short_texts(spark):
     assert accepted == {1: True, 2: True, 3: False}
 
 
+def test_repeats_come_from_neighbours_in_the_suffix_order(monkeypatch):
+    r = random.Random(9)
+    common = bytes(r.randrange(97, 123) for _ in range(150))
+    strings = [b"x" + common, b"yy" + common]
+    spans = lambda: suffix_dedup.shared_windows(strings, np.array([1, 2]), np.array([0, 0]), 100).values.tolist()
+    assert spans() == [[2, 2, 152]]
+    monkeypatch.setattr(suffix_dedup, "grouped_suffix_order", lambda text: list(range(len(text))))
+    assert spans() == []
+
+
+def test_equal_hashes_of_different_content_remove_nothing(spark, monkeypatch):
+    """As if every string had the same hash."""
+    monkeypatch.setattr(suffix_dedup.Hashed, "__call__", lambda self, start, end: np.zeros(len(start), np.uint64))
+    r = random.Random(9)
+    strings = [bytes(r.randrange(97, 123) for _ in range(130)) for _ in range(120)]
+    assert suffix_dedup.shared_windows(strings, np.arange(120), np.zeros(120, int), 100).empty
+
+    def hashes(batch):
+        ids = batch["doc"].to_numpy()
+        yield np.zeros(len(ids), np.uint64), ids, np.zeros(len(ids), np.int32), (ids // 2).astype(np.uint64)
+
+    places = repeats.repeated_places(spark.range(6).withColumnRenamed("id", "doc"), hashes, 5, later_only=True)
+    assert sorted(map(tuple, places.collect())) == [(1, 0, 5), (3, 0, 5), (5, 0, 5)]
+
+
 def test_suffix_order_equals_sorting():
     rng = random.Random(1)
     for _ in range(500):

@@ -23,7 +23,7 @@ from kvitto.functions.dates import epoch_ms_to_date
 from kvitto.operators.documents import conform_lines
 from kvitto.plans import bronze as bronze_plans
 from kvitto.plans import refresh
-from kvitto.sources.store import Store
+from kvitto.sources.store import Store, working_tables
 
 
 def landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -72,9 +72,12 @@ def start_daily_scan_counts(spark: SparkSession, landing: str, root: str, checkp
         store = Store(batch.sparkSession, root)
         record = store.record()
         if record.get("batch", -1) < batch_id:  # a replayed batch is in the table already
-            pairs = (bronze_plans.accepted_lines(conform_lines(batch, "receipts")).where(F.col("dateScanned").isNotNull())
-                     .select(epoch_ms_to_date("dateScanned").alias("scan_day"), "id").distinct())
-            store.append(record, SCANS, pairs)
+            with working_tables(batch.sparkSession) as keep:
+                # Stored first: filters on parsed columns would parse each line again for every column they name.
+                lines = keep(conform_lines(batch, "receipts").select("src_file", "blank", "problem", "id", "dateScanned"), "lines")
+                pairs = (bronze_plans.accepted_lines(lines).where(F.col("dateScanned").isNotNull())
+                         .select(epoch_ms_to_date("dateScanned").alias("scan_day"), "id").distinct())
+                store.append(record, SCANS, pairs)
             store.publish({**record, "batch": batch_id})
 
     return _start(landing_stream(spark, landing, files_per_batch), handle, checkpoint)

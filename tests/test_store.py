@@ -173,6 +173,18 @@ def test_streams_equal_batch_loads(spark, feeds, whole):
     assert ingest.daily_scan_counts(spark, scans).agg(F.sum("receipts")).first()[0] == lines.select("id").distinct().count() == 20
 
 
+def test_scan_counts_filter_stored_columns(spark, feeds, monkeypatch):
+    """A filter on columns that are still to be parsed parses every line many times."""
+    plans, real = [], ingest.bronze_plans.accepted_lines
+    monkeypatch.setattr(ingest.bronze_plans, "accepted_lines",
+                        lambda lines: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()) or real(lines))
+    landing, scans, progress = (new_folder(spark, n) for n in ("landing", "scans", "progress"))
+    feeds[0]["receipts"].coalesce(1).write.parquet(landing)
+    ingest.start_daily_scan_counts(spark, landing, scans, progress).awaitTermination()
+    assert plans and not any("from_json" in p for p in plans)
+    assert ingest.daily_scan_counts(spark, scans).agg(F.sum("receipts")).first()[0] == 20
+
+
 def test_buyers_of_any_span(spark):
     """Monthly sketches unite to exact small counts and close large ones."""
     items = spark.range(60_000).selectExpr("concat('u', id % 20000) AS user_id", "add_months(DATE'2021-01-05', cast(id % 3 AS int)) AS purchase_date",

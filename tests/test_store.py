@@ -159,6 +159,18 @@ def test_a_later_session_parses_only_new_files(spark, tmp_path, monkeypatch):
     assert opened.items().count() == 1
 
 
+def test_a_bronze_table_is_built_without_the_others(spark, tmp_path):
+    folder = landed(spark, str(tmp_path), {
+        "receipts": [("f1", EARLY, receipt("r1", "u1", "FINISHED", "2021-02-02", "5.00", 1, [item("A", "5.00", 1)]))],
+        "users": [("f1", EARLY, user("u1", "2020-01-01"))]})
+    opened = warehouse.Warehouse(spark, folder)
+    tables = lambda: set(opened.store.record()["tables"])
+    assert opened.bronze("users").count() == 1 and tables() == {refresh.BRONZE["users"], refresh.FILES}
+    assert opened.bronze("receipts").count() == 1 and refresh.ITEMS not in tables()
+    assert [r["user_active"] for r in opened.items().collect()] == [True] and opened.months().count() == 1
+    assert opened.bronze("brands").count() == 0 and tables() == {*refresh.BRONZE.values(), *TABLES}
+
+
 def test_streams_equal_batch_loads(spark, feeds, whole):
     folders = {c: new_folder(spark, f"landing-{c}") for c in ("receipts", "users")}
     root, scans, progress = (new_folder(spark, n) for n in ("stream", "scans", "progress"))

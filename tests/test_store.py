@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from kvitto import schemas
+from kvitto import jobs, schemas
 from kvitto.plans import refresh, warehouse
 from kvitto.plans.approx import brand_buyers_by_span
 from kvitto.plans.bronze import accepted_lines, survivors
@@ -171,6 +171,14 @@ def test_a_bronze_table_is_built_without_the_others(spark, tmp_path):
     assert opened.bronze("brands").count() == 0 and tables() == {*refresh.BRONZE.values(), *TABLES}
 
 
+def test_orphan_check_builds_no_items(spark, tmp_path):
+    folder = landed(spark, str(tmp_path), {
+        "receipts": [("f1", EARLY, receipt("r1", "gone", "FINISHED", "2021-02-02", "5.00", 1, [item("A", "5.00", 1)]))],
+        "users": [("f1", EARLY, user("u1", "2020-01-01"))]})
+    assert [tuple(r) for r in jobs.check_orphan_users(spark, folder).collect()] == [("gone", 1)]
+    assert set(warehouse.open_warehouse(spark, folder).store.record()["tables"]) == {refresh.BRONZE["receipts"], refresh.BRONZE["users"], refresh.FILES}
+
+
 def test_streams_equal_batch_loads(spark, feeds, whole):
     folders = {c: new_folder(spark, f"landing-{c}") for c in ("receipts", "users")}
     root, scans, progress = (new_folder(spark, n) for n in ("stream", "scans", "progress"))

@@ -179,6 +179,17 @@ def test_orphan_check_builds_no_items(spark, tmp_path):
     assert set(warehouse.open_warehouse(spark, folder).store.record()["tables"]) == {refresh.BRONZE["receipts"], refresh.BRONZE["users"], refresh.FILES}
 
 
+def test_surviving_lines_are_chosen_without_item_lists(spark, feeds, monkeypatch):
+    """Grouping sorts its rows, and sorting whole receipts spills to disk."""
+    grouped, real = [], refresh.latest_per_key
+    monkeypatch.setattr(refresh, "latest_per_key", lambda rows, *args: grouped.append(rows.columns) or real(rows, *args))
+    store = Store(spark, new_folder(spark, "narrow"))
+    lines = feeds[0]["receipts"]
+    refresh.apply_files(store, {"receipts": lines.union(lines)}, derive=False)  # every line comes twice
+    assert grouped == [["id", "_order", "_sources", "_row"]]
+    assert store.table(refresh.BRONZE["receipts"]).count() == 20
+
+
 def test_streams_equal_batch_loads(spark, feeds, whole):
     folders = {c: new_folder(spark, f"landing-{c}") for c in ("receipts", "users")}
     root, scans, progress = (new_folder(spark, n) for n in ("stream", "scans", "progress"))

@@ -57,3 +57,16 @@ def test_files_are_numbered_across_blocks_and_flattened(spark, tmp_path):
     assert len(rows) == 120
     assert rows[1] == {"_id.$oid": "x", "n": None, "t": "1.50", "l": '[1,{"b":2}]'}
     assert rows[3] == {"a.b": "1"} and rows[4] == {".".join("a" * 9): "1"}
+
+
+def test_landed_texts_are_neither_shuffled_nor_parsed_again(spark, tmp_path):
+    """Made-up lines of three files, one of them broken on purpose."""
+    for name, text in {"a": '{"x": {"y": 1}}\n\n{"x": 2}\n', "b": '{"x": 3}\nbroken\n', "c": '{"z": {}}'}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    lines = read_ndjson_lines(spark, str(tmp_path))
+    assert sorted((r.src_file[-6:], r.line_no) for r in lines.collect()) == [
+        ("a.json", 1), ("a.json", 2), ("a.json", 3), ("b.json", 1), ("b.json", 2), ("c.json", 1)]
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (lines, flatten_documents(lines))]
+    assert "row_number" not in plans[0] and "from_json" not in plans[1]
+    assert {(r.src_file[-6:], r.line_no): r.fields for r in flatten_documents(lines).collect()} == {
+        ("a.json", 1): {"x.y": "1"}, ("a.json", 3): {"x": "2"}, ("c.json", 1): {}}

@@ -39,16 +39,19 @@ def _start(stream: DataFrame, handle, checkpoint: str):
             .trigger(availableNow=True).start())
 
 
-def start_ingest(spark: SparkSession, landing: dict[str, str], root: str, checkpoint: str, files_per_batch: int | None = None):
+def start_ingest(spark: SparkSession, landing: dict[str, str], root: str, checkpoint: str, files_per_batch: int | None = None,
+                 derive: bool = True):
     """Start an available-now stream that applies new files to the tables under ``root``.
-    ``landing`` names the folder of each collection, such as receipts and users."""
+    ``landing`` names the folder of each collection, such as receipts and users. Without
+    ``derive``, only their bronze tables are kept, unless the store has items already."""
     streams = [landing_stream(spark, folder, files_per_batch).withColumn("_collection", F.lit(c)) for c, folder in landing.items()]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read by each collection
+        if len(landing) > 1:  # read by each collection
+            batch.persist()
         try:
             refresh.apply_files(Store(batch.sparkSession, root), {
-                c: batch.where(F.col("_collection") == c).drop("_collection") for c in landing})
+                c: batch.where(F.col("_collection") == c).drop("_collection") for c in landing}, derive)
         finally:
             batch.unpersist()
 

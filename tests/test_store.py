@@ -190,6 +190,16 @@ def test_surviving_lines_are_chosen_without_item_lists(spark, feeds, monkeypatch
     assert store.table(refresh.BRONZE["receipts"]).count() == 20
 
 
+def test_a_stream_of_one_collection_builds_no_items(spark, feeds):
+    landing, root, progress = (new_folder(spark, n) for n in ("landing", "bronze-only", "progress"))
+    for wave in feeds:
+        wave["receipts"].coalesce(1).write.mode("append").parquet(landing)
+        ingest.start_ingest(spark, {"receipts": landing}, root, progress, derive=False).awaitTermination()
+    store = Store(spark, root)
+    assert set(store.record()["tables"]) == {refresh.BRONZE["receipts"], refresh.FILES} and store.versions() == [1, 2]
+    assert store.table(refresh.BRONZE["receipts"]).count() == 20
+
+
 def test_streams_equal_batch_loads(spark, feeds, whole):
     folders = {c: new_folder(spark, f"landing-{c}") for c in ("receipts", "users")}
     root, scans, progress = (new_folder(spark, n) for n in ("stream", "scans", "progress"))

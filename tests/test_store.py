@@ -115,6 +115,28 @@ def test_only_folders_with_changed_items_are_written(spark):
     assert refresh.apply_files(store, {"receipts": first}) == 3  # nothing new, no version
 
 
+def test_few_changes_leave_large_folders_as_they_are(spark, tmp_path, monkeypatch):
+    """One receipt changes, one moves to another month, one loses its items and one user changes."""
+    monkeypatch.setattr(refresh, "SMALL_CELL", 0)
+    make = lambda i, month, *items: receipt(f"r{i}", f"u{i}", "FINISHED", f"2021-0{month}-02", "5.00", len(items), list(items))
+    first = [make(i, 1 + i % 2, item("A", "5.00", 1), item("B", "1.00", 1)) for i in range(60)]
+    later = [make(0, 1, item("A", "7.00", 1), item("B", "1.00", 1)), make(2, 2, item("A", "5.00", 1)), make(4, 1)]
+    folder = landed(spark, str(tmp_path), {
+        "receipts": [("f1", EARLY, r) for r in first] + [("f2", LATE, r) for r in later],
+        "users": [("f1", EARLY, user(f"u{i}", "2020-01-01")) for i in range(60)] + [("f2", LATE, user("u7", "2020-05-05"))]})
+    store = Store(spark, new_folder(spark, "large"))
+    for part in feeds_of(spark, folder):
+        refresh.apply_files(store, part, buckets=1)
+    old, new = (set(store.folders(store.record(v), refresh.ITEMS)) for v in (1, 2))
+    assert old < new
+    built = build_receipt_items(refresh.bronze_table(store, "receipts"), refresh.bronze_table(store, "users"))
+    assert rows(refresh.items_table(store).drop("purchase_month")) == rows(built)
+    assert tuple(refresh.table_changes(store, refresh.ITEMS, 1, 2).first()) == (117, 0, 4, 3)
+    assert refresh.items_table(store, 1).count() == 120
+    figures = store.table(refresh.GOLD).drop("buyers")
+    assert rows(figures) == rows(brand_month_figures(built).select(*figures.columns))
+
+
 def test_two_runs_cannot_publish_the_same_version(spark):
     store = Store(spark, new_folder(spark, "race"))
     record = store.record()

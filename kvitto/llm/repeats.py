@@ -2,9 +2,10 @@
 
 Tasks hash many places of their texts and deal the hashes out in packed blocks,
 one row per block instead of one per place. Each task first settles what it can
-alone: of equal places it has seen, only the earliest leaves the task. So a
+alone: of equal places it has seen, only the earliest is dealt by its hash. So a
 passage in a third of all documents costs each receiving task one entry per
-sending task, and no place is dropped.
+sending task. The others leave the task as joined spans, spread over all
+receiving tasks, and no place is dropped.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def buckets(df: DataFrame) -> int:
     return max(12, 4 * df.rdd.getNumPartitions())
 
 
-PACKED = "bucket int, hash binary, check binary, doc binary, at binary, again binary"
+PACKED = "bucket int, hash binary, check binary, doc binary, at binary, end binary, again binary"
 SPAN = "doc long, start long, end long"
 
 
@@ -117,7 +118,9 @@ def repeated_places(texts: DataFrame, hashes: Callable, size: int, later_only: b
             h, doc, at, check = h[other], doc[other], at[other], check[other]
             first = np.r_[True, (h[1:] != h[:-1]) | (check[1:] != check[:-1])]
             again = np.r_[~first[1:], False][first]
-            rows = [(0, b"", b"", planes(doc[~first]), planes(at[~first]), b"")]
+            known = joined_spans(doc[~first], at[~first].astype(np.int64), at[~first] + np.int64(size))
+            # They need no comparison, so any bucket will do: one that differs from batch to batch.
+            rows = [(int((h + doc.view(np.uint64)).sum() % np.uint64(n)), b"", b"", *(planes(known[c].to_numpy()) for c in ("doc", "start", "end")), b"")]
             bucket = (h[first] % np.uint64(n)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             limits = np.searchsorted(bucket[order], np.arange(n + 1))
@@ -125,9 +128,8 @@ def repeated_places(texts: DataFrame, hashes: Callable, size: int, later_only: b
             again = again[order]
             for i in np.flatnonzero(np.diff(limits)):
                 own = slice(limits[i], limits[i + 1])
-                rows.append((i, planes(h[own]), planes(check[own]) if more else b"", planes(doc[own]), planes(at[own]), again[own].tobytes()))
-            rows[0] = (int(h[0] % np.uint64(n)), *rows[0][1:])
-            return pd.DataFrame(rows, columns=["bucket", "hash", "check", "doc", "at", "again"])
+                rows.append((i, planes(h[own]), planes(check[own]) if more else b"", planes(doc[own]), planes(at[own]), b"", again[own].tobytes()))
+            return pd.DataFrame(rows, columns=["bucket", "hash", "check", "doc", "at", "end", "again"])
 
         for batch in batches:
             for found in hashes(batch):
@@ -153,9 +155,9 @@ def repeated_places(texts: DataFrame, hashes: Callable, size: int, later_only: b
         keep = (doc != doc[lead]) | (at != at[lead])
         if not later_only:
             keep = ~first | np.r_[~first[1:], False] | again
-        doc = np.r_[doc[keep], unplaned(rows["doc"][known], np.int64)]
-        at = np.r_[at[keep], unplaned(rows["at"][known], np.int32)].astype(np.int64)
-        return joined_spans(doc, at, at + size)
+        at = at[keep].astype(np.int64)
+        return joined_spans(*(np.r_[found, unplaned(rows[c][known], np.int64)]
+                              for found, c in ((doc[keep], "doc"), (at, "at"), (at + size, "end"))))
 
     return texts.mapInPandas(send, PACKED).groupBy("bucket").applyInPandas(settle, SPAN)
 

@@ -133,6 +133,22 @@ def test_equal_hashes_of_different_content_remove_nothing(spark, monkeypatch):
     assert sorted(map(tuple, places.collect())) == [(1, 0, 5), (3, 0, 5), (5, 0, 5)]
 
 
+def test_repeats_that_tasks_find_alone_are_spread(spark):
+    """Each task holds both copies of its texts; no receiving task may get all of the repeats."""
+    def hashes(batch):
+        yield batch["hash"].to_numpy().view(np.uint64), batch["doc"].to_numpy(), np.zeros(len(batch), np.int32)
+
+    copies = spark.range(0, 8000, 1, 40).select(F.col("id").alias("doc"), F.xxhash64(F.expr("id div 2")).alias("hash"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        places = repeats.repeated_places(copies, hashes, 5, later_only=True)
+        found = places.select("doc", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(r["doc"] for r in found) == list(range(1, 8000, 2))
+    assert max(Counter(r["task"] for r in found).values()) < len(found) / 2
+
+
 def test_suffix_order_equals_sorting():
     rng = random.Random(1)
     for _ in range(500):
